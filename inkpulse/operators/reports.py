@@ -147,7 +147,7 @@ def conform(df: DataFrame, schema: T.StructType, strict: bool = False,
 # Reference SQL (DuckDB) for each report at 2026-01-01 00:00:00 UTC with the
 # default k, over the tables registered under their warehouse names.
 
-_SCORES_CTE = """
+POST_SCORES_CTE = """
 WITH ecp AS (
   SELECT post_id,
          count(*) FILTER (WHERE kind = 'view') AS views,
@@ -167,19 +167,19 @@ WITH ecp AS (
 )
 """
 
-TOP_TAGS_SQL = _SCORES_CTE + """
+TOP_TAGS_SQL = POST_SCORES_CTE + """
 , per_tag AS (SELECT t.tag, sum(score) AS m FROM ps, unnest(ps.tags) AS t(tag) GROUP BY t.tag)
 SELECT row_number() OVER (ORDER BY m DESC NULLS LAST, tag)::BIGINT AS rank, tag
 FROM per_tag ORDER BY m DESC NULLS LAST, tag LIMIT 10
 """
 
-TOP_TAGS_AVG_SQL = _SCORES_CTE + """
+TOP_TAGS_AVG_SQL = POST_SCORES_CTE + """
 , per_tag AS (SELECT t.tag, avg(score) AS m FROM ps, unnest(ps.tags) AS t(tag) GROUP BY t.tag)
 SELECT row_number() OVER (ORDER BY m DESC NULLS LAST, tag)::BIGINT AS rank, tag
 FROM per_tag ORDER BY m DESC NULLS LAST, tag LIMIT 10
 """
 
-TOP_ARTICLES_SQL = _SCORES_CTE + """
+TOP_ARTICLES_SQL = POST_SCORES_CTE + """
 , best AS (
   SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, post_id)::BIGINT AS rank,
          post_id, author_id, title
