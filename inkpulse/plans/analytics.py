@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkpulse.functions.columns import as_instant, top_k
-from inkpulse.operators import profiles, quality, timeline, views
+from inkpulse.operators import (
+    graph,
+    profiles,
+    quality,
+    similarity,
+    sketches,
+    threads,
+    timeline,
+    views,
+)
 from inkpulse.schemas import DEFAULT_AS_OF
 from inkpulse.session import shared_root, use_utc
 from inkpulse.sources.tables import read_table, read_tables
@@ -213,3 +222,46 @@ def inactive_authors(spark: SparkSession, tables_dir: str, as_of: datetime | str
                      days: int = 30) -> DataFrame:
     t = _tables(spark, tables_dir)
     return timeline.inactive_authors(t.accounts, t.articles, t.events, as_of, days)
+
+
+# Threads, graphs, related articles and sketches
+
+def comment_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.comment_thread_roots(read_table(use_utc(spark), tables_dir, "comments"))
+
+
+def comment_thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.comment_thread_stats(read_table(use_utc(spark), tables_dir, "comments"))
+
+
+def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return graph.author_influence_rank(t.events, t.articles)
+
+
+def user_interaction_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return graph.user_interaction_components(t.comments, t.articles)
+
+
+def similar_articles(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return similarity.similar_articles(read_table(use_utc(spark), tables_dir, "articles"), n)
+
+
+def approx_active_user_count(spark: SparkSession, tables_dir: str,
+                             as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    return sketches.approx_active_user_count(read_table(use_utc(spark), tables_dir, "sessions"), as_of)
+
+
+def approx_distinct_viewers_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_viewers_post(read_table(use_utc(spark), tables_dir, "events"))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str,
+                           as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return sketches.approx_score_quantiles(views.post_scores(t.events, t.articles, as_of))
+
+
+def approx_heavy_hitter_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_posts(read_table(use_utc(spark), tables_dir, "events"))
