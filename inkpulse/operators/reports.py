@@ -124,14 +124,18 @@ def conform(df: DataFrame, schema: T.StructType, strict: bool = False,
             required: tuple[str, ...] = ()) -> DataFrame:
     """Cast text result rows to a report's declared types.
 
-    Whole-number fields are parsed and a missing count becomes 0. When strict,
+    Whole-number fields are parsed and a missing count (null or empty text)
+    becomes 0; text that is not a number fails the job. When strict,
     a null in any required field fails the job (raise_error runs on the
     executors, so nothing is collected to check it).
     """
     columns = []
     for field in schema.fields:
         col = F.col(field.name)
+        is_text = isinstance(df.schema[field.name].dataType, T.StringType)
         if isinstance(field.dataType, _COUNT_TYPES):
+            if is_text:
+                col = F.when(F.trim(col) != "", col)
             value = F.coalesce(col.cast(field.dataType), F.lit(0).cast(field.dataType))
         else:
             value = col.cast(field.dataType)

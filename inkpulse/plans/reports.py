@@ -1,8 +1,8 @@
 """Jobs that answer the platform's reports and store each result as CSV under
 ``query-results``, plus the batch that runs all six at one instant.
 
-Each report job stores its result and returns it read back with the report's
-declared types, so the data is computed once.
+Each report job materialises its result once, stores it and returns the typed
+rows, so the data is computed once.
 """
 
 from __future__ import annotations
@@ -23,14 +23,18 @@ from inkpulse.schemas import (
     USER_COUNT_REPORT,
 )
 from inkpulse.session import results_root, run_id, use_utc
-from inkpulse.sources.lake import read_result, write_result
+from inkpulse.operators.normalize import conform_to
+from inkpulse.sources.lake import write_result
 from inkpulse.sources.tables import BlogTables, read_tables
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType,
            results: str | None, run: str | None = None) -> tuple[DataFrame, str, int]:
-    path, rows = write_result(df, results or results_root(spark), name, run)
-    return read_result(spark, path, schema), path, rows
+    """Materialise a report once (checkpointed into the shared folder), store
+    it as CSV from there and return the typed rows."""
+    report = conform_to(df, schema).checkpoint()
+    path, rows = write_result(report, results or results_root(spark), name, run)
+    return report, path, rows
 
 
 def _report(spark: SparkSession, t: BlogTables, name: str, as_of, scores: DataFrame | None):

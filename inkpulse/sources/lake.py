@@ -120,7 +120,11 @@ def write_result(df: DataFrame, root: str, name: str, run: str | None = None) ->
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored report read back with its declared types."""
+    """A stored report read back with its declared types.
+
+    The files write a null as an empty field and an empty text as ``""``;
+    Spark's CSV reader returns both as null.
+    """
     return _csv_options(spark.read.schema(schema)).option("multiLine", "true").option(
         "mode", "FAILFAST"
     ).csv(path)
