@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from inkpulse.functions.columns import as_instant, top_k
 from inkpulse.operators import (
     graph,
+    models,
     profiles,
     quality,
     similarity,
@@ -23,7 +24,7 @@ from inkpulse.operators import (
     views,
 )
 from inkpulse.schemas import DEFAULT_AS_OF
-from inkpulse.session import shared_root, use_utc
+from inkpulse.session import run_id, shared_root, use_utc
 from inkpulse.sources.tables import read_table, read_tables
 
 
@@ -265,3 +266,44 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str,
 
 def approx_heavy_hitter_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_heavy_hitter_posts(read_table(use_utc(spark), tables_dir, "events"))
+
+
+# Models
+
+def spam_comment_classifier(spark: SparkSession, tables_dir: str,
+                            model_dir: str | None = None) -> DataFrame:
+    """Score every comment for spam; the model and its held-out quality are saved."""
+    comments = read_table(use_utc(spark), tables_dir, "comments")
+    scored, quality, model = models.spam_comment_classifier(comments)
+    model_dir = model_dir or f"{shared_root(spark)}/models/spam/{run_id()}"
+    model.write().overwrite().save(f"{model_dir}/model")
+    spark.createDataFrame(
+        [(quality.rows, quality.auc, quality.accuracy)],
+        "held_out_rows BIGINT, auc DOUBLE, accuracy DOUBLE",
+    ).write.mode("overwrite").json(f"{model_dir}/quality")
+    return scored
+
+
+def tag_suggestion(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return models.tag_suggestion(read_table(use_utc(spark), tables_dir, "articles"), k)
+
+
+def view_forecast(spark: SparkSession, tables_dir: str,
+                  as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.view_forecast(t.events, t.articles, as_of)
+
+
+def like_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.like_propensity(t.events, t.articles)[0]
+
+
+def article_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.article_recommendations(t.events, t.articles, k)
+
+
+def reader_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.reader_segments(t.events, t.comments, t.accounts, k)
