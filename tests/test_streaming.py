@@ -31,12 +31,16 @@ def landing(spark, odd_dir, tmp_path_factory):
 
 
 def _arrive(landing, upto: int, into):
+    """Copy files in event_id order, each stamped later than the one before,
+    since the stream takes new files in order of modification time."""
     events, root = landing
     for i in range(upto):
         target = into / f"file{i}.parquet"
         if not target.exists():
             src = next(p for p in (root / "all" / f"part{i}").iterdir() if p.name.startswith("part-"))
             target.write_bytes(src.read_bytes())
+            stamp = 1_700_000_000 + 60 * i
+            os.utime(target, (stamp, stamp))
 
 
 def _run(spark, start, landing, tmp_path, read):
