@@ -102,3 +102,16 @@ def top_k(df: DataFrame, k: int, *order: Column, name: str = "rank") -> DataFram
     by a merge of k rows each, never a full sort.
     """
     return with_rank(df.orderBy(*order).limit(k), *order, name=name)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a small, bounded result (a top-k) to a large lookup table.
+
+    The result's keys are broadcast (their number is bounded by the result)
+    and matched while the table is scanned, so the large table is never
+    shuffled; the matches then join back to the result, keeping rows without
+    a match.
+    """
+    keys = rows.select(key).filter(F.col(key).isNotNull()).distinct()
+    matched = table.join(F.broadcast(keys), key)
+    return rows.join(matched, key, "left")

@@ -23,7 +23,7 @@ def influence_edges(events: DataFrame, articles: DataFrame) -> DataFrame:
     acts = (
         events.filter(F.col("kind").isin("like", "share") & F.col("user_id").isNotNull())
         .select("event_id", "post_id", "user_id")
-        .dropDuplicates(["event_id"])
+        .distinct()
         .groupBy("post_id", "user_id")
         .agg(F.count(F.lit(1)).alias("w"))
     )

@@ -52,7 +52,7 @@ def append_new_events(spark: SparkSession, batch: DataFrame, table_path: str,
         F.col("event_id").between(bounds[0], bounds[1])
     )
     fresh = (
-        batch.dropDuplicates(["event_id"])
+        batch.distinct()
         .join(landed, "event_id", "left_anti")
         .select(*schema.fieldNames())
     )

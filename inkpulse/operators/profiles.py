@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkpulse.functions.columns import now, top_k, zero_if_null
+from inkpulse.functions.columns import look_up, now, top_k, zero_if_null
 from inkpulse.operators.reports import POST_SCORES_CTE, received_by_account
 from inkpulse.operators.views import (
     comment_counts_made,
@@ -153,7 +153,7 @@ def read_history(events: DataFrame, user_id: str, min_date: datetime | str,
         & (F.col("kind") == "view")
         & (F.col("created_at") >= now(min_date))
         & (F.col("created_at") <= now(max_date))
-    ).dropDuplicates(["event_id"])
+    ).distinct()
     page = top_k(views, last, F.desc("created_at"), F.desc("event_id")).filter(F.col("rank") >= first)
     return page.select("rank", "user_id", "post_id", F.col("created_at").alias("read_at"), "event_id")
 
@@ -163,7 +163,7 @@ def top_commenters(comments: DataFrame, accounts: DataFrame, k: int = 10) -> Dat
     made = comment_counts_made(comments).filter(F.col("user_id").isNotNull())
     best = top_k(made, k, F.desc("user_comments_made"), F.asc("user_id"))
     names = accounts.select(F.col("id").alias("user_id"), "username")
-    return best.join(names, "user_id", "left").select(
+    return look_up(best, names, "user_id").select(
         "rank", "user_id", "username", F.col("user_comments_made").alias("comments_made")
     )
 

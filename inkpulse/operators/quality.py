@@ -31,8 +31,13 @@ def is_counted(kind: str | Column = "kind") -> Column:
 
 
 def event_dedup(events: DataFrame) -> DataFrame:
-    """One row per event_id: retried inserts left identical copies behind."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id: retried inserts left identical copies behind.
+
+    Rows sharing an event_id are whole copies, so removing repeated rows is
+    removing repeated ids; as a distinct over all columns it runs as a hash
+    aggregate that drops copies on each map task before the shuffle.
+    """
+    return events.distinct()
 
 
 QUARANTINE_REASONS = ("null_post", "unknown_post", "unknown_kind", "unknown_user")
@@ -181,7 +186,7 @@ def late_event_report(events: DataFrame, threshold: timedelta = timedelta(hours=
         "event_id", "post_id", "created_at", "received_at",
         (lateness / F.lit(1_000_000)).cast("long").alias("lateness_seconds"),
     )
-    return late.dropDuplicates(["event_id"])
+    return late.distinct()
 
 
 def self_engagement(events: DataFrame, articles: DataFrame) -> DataFrame:

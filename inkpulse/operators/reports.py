@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkpulse.functions.columns import by_tag, now, top_k, zero_if_null
+from inkpulse.functions.columns import by_tag, look_up, now, top_k, zero_if_null
 from inkpulse.operators.views import comment_counts_received, event_counts_author
 
 
@@ -45,7 +45,7 @@ def top_articles(post_scores: DataFrame, accounts: DataFrame, k: int = 10) -> Da
         F.asc("post_id"),
     )
     names = accounts.select(F.col("id").alias("author_id"), "username")
-    return best.join(names, "author_id", "left").select(
+    return look_up(best, names, "author_id").select(
         "rank",
         F.col("post_id").alias("article_id"),
         "author_id",
