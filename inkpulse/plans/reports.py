@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from inkpulse.functions.columns import as_instant
 from inkpulse.operators import reports, views
 from inkpulse.schemas import (
+    REQUIRED_FIELDS,
     ACTIVE_USER_REPORT,
     ARTICLE_REPORT,
     DEFAULT_AS_OF,
@@ -22,16 +23,22 @@ from inkpulse.schemas import (
     TOP_USER_REPORT,
     USER_COUNT_REPORT,
 )
-from inkpulse.session import results_root, run_id, use_utc
 from inkpulse.operators.normalize import conform_to
+from inkpulse.session import results_root, run_id, use_utc
 from inkpulse.sources.lake import write_result
 from inkpulse.sources.tables import BlogTables, read_tables
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType,
-           results: str | None, run: str | None = None) -> tuple[DataFrame, str, int]:
+           results: str | None, run: str | None = None,
+           strict: bool = False) -> tuple[DataFrame, str, int]:
     """Materialise a report once (checkpointed into the shared folder), store
-    it as CSV from there and return the typed rows."""
+    it as CSV from there and return the typed rows.
+
+    When strict, a row missing one of the report's required fields fails the
+    job before anything is stored."""
+    if strict:
+        df = reports.conform(df, schema, strict=True, required=REQUIRED_FIELDS.get(name, ()))
     report = conform_to(df, schema).checkpoint()
     path, rows = write_result(report, results or results_root(spark), name, run)
     return report, path, rows
@@ -56,10 +63,10 @@ def _report(spark: SparkSession, t: BlogTables, name: str, as_of, scores: DataFr
 
 
 def _stored_report(spark: SparkSession, tables_dir: str, name: str, as_of,
-                   results: str | None) -> DataFrame:
+                   results: str | None, strict: bool = False) -> DataFrame:
     spark = use_utc(spark)
     df, schema = _report(spark, read_tables(spark, tables_dir), name, as_of, None)
-    return _store(spark, df, name, schema, results)[0]
+    return _store(spark, df, name, schema, results, strict=strict)[0]
 
 
 def top_tags(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
@@ -73,8 +80,9 @@ def top_tags_avg(spark: SparkSession, tables_dir: str, as_of: datetime | str = D
 
 
 def top_articles(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                 results: str | None = None) -> DataFrame:
-    return _stored_report(spark, tables_dir, "top_articles", as_of, results)
+                 results: str | None = None, strict: bool = False) -> DataFrame:
+    """The top articles report; strict fails it when an author's username is missing."""
+    return _stored_report(spark, tables_dir, "top_articles", as_of, results, strict)
 
 
 def active_users(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,

@@ -149,3 +149,24 @@ def test_conform_strict_rejects_missing_username(spark, platform):
     strict = reports.conform(text, TOP_USER_REPORT, strict=True, required=("username",))
     with pytest.raises(Exception, match="username"):
         strict.collect()
+
+
+def test_strict_top_articles_fails_on_unknown_author(spark, platform, scratch_dir):
+    from inkpulse.plans import reports as report_jobs
+
+    folder = f"{scratch_dir}/tables"
+    tables = {
+        "blog_accounts": platform["users"],
+        "blog_sessions": platform["sessions"],
+        "blog_articles": platform["articles"],
+        "blog_comments": platform["comments"],
+        "engagement_events": platform["events"],
+        "blog_devices": spark.createDataFrame([(1, "ios")], "id BIGINT, platform STRING"),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    lenient = report_jobs.top_articles(spark, folder, AS_OF, results=scratch_dir).collect()
+    assert [r.article_id for r in sorted(lenient, key=lambda r: r.rank)][:3] == ["a6", "a2", "a4"]
+    assert any(r.username is None for r in lenient)
+    with pytest.raises(Exception, match="username"):
+        report_jobs.top_articles(spark, folder, AS_OF, results=scratch_dir, strict=True)
