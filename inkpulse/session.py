@@ -20,7 +20,12 @@ LAKE_ROOT_CONF = "inkpulse.lake.root"
 
 def build_session(app_name: str = "inkpulse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC as time zone."""
+    """A session with adaptive execution on, the UI off and UTC as time zone.
+
+    Streaming state lives in RocksDB, so state that outgrows memory (seen
+    event ids, open hourly windows) spills to local disk and is checkpointed
+    with each epoch.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -28,6 +33,8 @@ def build_session(app_name: str = "inkpulse", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     if master:

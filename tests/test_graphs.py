@@ -3,7 +3,6 @@ rows with cycles and missing parents and on the test tables."""
 
 from __future__ import annotations
 
-import os
 
 import numpy as np
 import pytest
