@@ -159,8 +159,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         after = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
         changed = (
-            after.join(current, ["u", "v"], "left_anti").limit(1).count()
-            + current.join(after, ["u", "v"], "left_anti").limit(1).count()
+            after.withColumn("new", F.lit(True))
+            .join(current.withColumn("old", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("new").isNull() | F.col("old").isNull())
+            .limit(1)
+            .count()
         )
         current = after
         if changed == 0:

@@ -9,6 +9,8 @@ independently; there is no cross-table consistency to keep.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -100,17 +102,18 @@ def snapshot_events_devices(spark: SparkSession, tables_dir: str, root: str | No
 def lake_refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Refresh all six snapshots; one row per table with its folder and lines written.
 
-    Each folder is published only when complete, so restarting after a stop
-    leaves every folder with exactly one whole snapshot.
+    The three source systems are snapshotted concurrently (their Spark jobs
+    share the cluster). Each folder is published only when complete, so
+    restarting after a stop leaves every folder with exactly one whole
+    snapshot.
     """
     spark = use_utc(spark)
     root = root or lake_root(spark)
     run = run_id()
-    landed = (
-        land_users_sessions(spark, tables_dir, root, run=run)
-        + land_articles_comments(spark, tables_dir, root, run=run)
-        + land_events_devices(spark, tables_dir, root, run=run)
-    )
+    jobs = (land_users_sessions, land_articles_comments, land_events_devices)
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job, spark, tables_dir, root, run=run) for job in jobs]
+        landed = [item for future in futures for item in future.result()]
     return spark.createDataFrame(
         [(table, LAKE_LAYOUT[table][0], item.rows) for table, item in landed],
         "table STRING, path STRING, rows BIGINT",

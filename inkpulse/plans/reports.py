@@ -115,7 +115,8 @@ def report_batch(spark: SparkSession, tables_dir: str, as_of: datetime | str = D
     """Run the six reports at one instant and store each in a new folder.
 
     post_scores is shared by three reports, so it is computed once and kept
-    for the batch. Returns one row per report: report, rows, path.
+    for the batch; each report is written straight from its plan, its rows
+    counted while writing. Returns one row per report: report, rows, path.
     """
     spark = use_utc(spark)
     as_of = as_instant(as_of)
@@ -123,10 +124,11 @@ def report_batch(spark: SparkSession, tables_dir: str, as_of: datetime | str = D
     scores = views.post_scores(t.events, t.articles, as_of).persist()
     run = run_id()
     outcome = []
+    root = results or results_root(spark)
     try:
         for name in REPORT_NAMES:
             df, schema = _report(spark, t, name, as_of, scores)
-            _, path, rows = _store(spark, df, name, schema, results, run)
+            path, rows = write_result(conform_to(df, schema), root, name, run)
             outcome.append((name, rows, path))
     finally:
         scores.unpersist()
