@@ -322,3 +322,20 @@ TOP_ARTICLES_PER_TAG_SQL = POST_SCORES_CTE + """
 )
 SELECT tag, rank, post_id, score FROM ranked WHERE rank <= 3
 """
+
+READ_HISTORY_SQL = """
+WITH reader AS (
+  SELECT user_id FROM engagement_events
+  WHERE kind = 'view' AND user_id IS NOT NULL
+  GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+), views AS (
+  SELECT DISTINCT e.event_id, e.user_id, e.post_id, e.created_at
+  FROM engagement_events e JOIN reader r ON r.user_id = e.user_id
+  WHERE e.kind = 'view'
+    AND e.created_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    AND e.created_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+)
+SELECT row_number() OVER (ORDER BY created_at DESC, event_id DESC)::BIGINT AS rank,
+       user_id, post_id, created_at AS read_at, event_id
+FROM views ORDER BY rank LIMIT 20
+"""
