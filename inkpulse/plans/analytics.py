@@ -225,6 +225,15 @@ def inactive_authors(spark: SparkSession, tables_dir: str, as_of: datetime | str
     return timeline.inactive_authors(t.accounts, t.articles, t.events, as_of, days)
 
 
+def author_engagement_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return timeline.author_engagement_weekly(t.events, t.articles)
+
+
+def comment_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.comment_activity_daily(read_table(use_utc(spark), tables_dir, "comments"))
+
+
 # Threads, graphs, related articles and sketches
 
 def comment_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
