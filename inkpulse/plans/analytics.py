@@ -43,15 +43,16 @@ def event_quarantine(spark: SparkSession, tables_dir: str, output: str | None =
 
     The classified log is checkpointed once into the shared folder; the clean
     table (ok rows, event columns) and the quarantine table (other rows with
-    their reason) are written from it under ``output``.
+    their reason) are written from it into a new folder of this run under
+    ``output``.
     """
     t = _tables(spark, tables_dir)
-    output = output or f"{shared_root(spark)}/event_quality"
+    run_folder = f"{output or shared_root(spark) + '/event_quality'}/{run_id()}"
     classified = quality.classify_events(t.events, t.articles, t.accounts).checkpoint()
     ok = F.col("status") == "ok"
-    classified.filter(ok).drop("status").write.mode("overwrite").parquet(f"{output}/clean_events")
-    classified.filter(~ok).withColumnRenamed("status", "reason").write.mode("overwrite").parquet(
-        f"{output}/quarantined_events"
+    classified.filter(ok).drop("status").write.parquet(f"{run_folder}/clean_events")
+    classified.filter(~ok).withColumnRenamed("status", "reason").write.parquet(
+        f"{run_folder}/quarantined_events"
     )
     return classified.select("event_id", "status")
 
@@ -284,12 +285,12 @@ def spam_comment_classifier(spark: SparkSession, tables_dir: str,
     """Score every comment for spam; the model and its held-out quality are saved."""
     comments = read_table(use_utc(spark), tables_dir, "comments")
     scored, quality, model = models.spam_comment_classifier(comments)
-    model_dir = model_dir or f"{shared_root(spark)}/models/spam/{run_id()}"
-    model.write().overwrite().save(f"{model_dir}/model")
+    run_folder = f"{model_dir or shared_root(spark) + '/models/spam'}/{run_id()}"
+    model.write().save(f"{run_folder}/model")
     spark.createDataFrame(
         [(quality.rows, quality.auc, quality.accuracy)],
         "held_out_rows BIGINT, auc DOUBLE, accuracy DOUBLE",
-    ).write.mode("overwrite").json(f"{model_dir}/quality")
+    ).write.json(f"{run_folder}/quality")
     return scored
 
 

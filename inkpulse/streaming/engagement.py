@@ -5,8 +5,8 @@ job reads it as a stream, keeps its state and progress in a checkpoint folder,
 and writes to a sink that tolerates the replay of an epoch after a failure:
 
 * running counts are written per epoch (``outputMode("update")``) into a folder
-  per epoch id, overwritten if the epoch is replayed; the current value of a
-  key is its row from the greatest epoch;
+  per epoch id (a replayed epoch writes the same values again); the current
+  value of a key is its row from the greatest epoch;
 * event rows go to the file sink, whose commit log makes every file land
   exactly once across stops and restarts.
 
@@ -56,12 +56,16 @@ def _start(writer, run: StreamRun, once: bool) -> StreamingQuery:
 
 
 def _epoch_writer(output: str):
-    """foreachBatch sink: the epoch's updated rows into a folder of their own."""
+    """foreachBatch sink: the epoch's updated rows into a folder of their own.
+
+    An epoch replayed after a failure appends the same values again to its
+    folder; readers keep one value per key, so the copy changes nothing.
+    """
 
     def write(updates: DataFrame, epoch_id: int) -> None:
         (
             updates.withColumn("epoch", F.lit(epoch_id).cast("long"))
-            .write.mode("overwrite")
+            .write.mode("append")
             .parquet(f"{output}/epoch={epoch_id}")
         )
 
