@@ -4,8 +4,9 @@ Reply chains have no length limit, so roots are found by pointer jumping:
 each round every unresolved comment replaces its ancestor by its ancestor's
 ancestor, doubling the distance it has covered. A chain of length L resolves
 in about log2(L) rounds, each a join of the unresolved comments with the
-current state; the state is checkpointed every round so the lineage stays
-short. Comments on or above a cycle never resolve and keep null roots.
+current state. Only the comments stepped in a round are checkpointed, so the
+lineage stays short and resolved rows are written once. Comments on or above
+a cycle never resolve and keep null roots.
 """
 
 from __future__ import annotations
@@ -28,39 +29,50 @@ def _initial_state(comments: DataFrame) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """One round: unresolved comments look at their ancestor's state."""
-    done = state.filter("resolved")
-    pending = state.filter(~F.col("resolved")).alias("p")
+def _jump(pending: DataFrame, state: DataFrame) -> DataFrame:
+    """One round: every unresolved comment looks at its ancestor's state."""
     ancestor = state.alias("a")
-    stepped = pending.join(ancestor, F.col("p.anc") == F.col("a.id"), "left").select(
+    return pending.alias("p").join(ancestor, F.col("p.anc") == F.col("a.id"), "left").select(
         F.col("p.id").alias("id"),
         F.col("a.anc").alias("anc"),
         (F.col("p.dist") + F.col("a.dist")).alias("dist"),
         F.coalesce(F.col("a.resolved"), F.lit(False)).alias("resolved"),
     )
-    return done.unionByName(stepped)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def comment_thread_roots(comments: DataFrame) -> DataFrame:
     """Every comment with its thread's root comment and its depth below it.
 
     A comment whose parent is null or missing is a root at depth 0. Comments
-    on or above a cycle get a null root and depth.
+    on or above a cycle get a null root and depth. Resolved comments never
+    change again, so each round steps and checkpoints only the unresolved
+    ones; the resolved rows of every round are kept as they were written.
     """
     state = _initial_state(comments).checkpoint()
     total = state.count()
+    settled = [state.filter("resolved")]
+    pending = state.filter(~F.col("resolved"))
+    waiting = pending.count()
     rounds = 0
     max_rounds = max(1, math.ceil(math.log2(total + 1))) + 1
-    pending = state.filter(~F.col("resolved")).count()
-    while pending > 0 and rounds < max_rounds:
-        state = _jump(state).checkpoint()
-        pending = state.filter(~F.col("resolved")).count()
+    while waiting > 0 and rounds < max_rounds:
+        stepped = _jump(pending, _union(settled + [pending])).checkpoint()
+        settled.append(stepped.filter("resolved"))
+        pending = stepped.filter(~F.col("resolved"))
+        waiting = pending.count()
         rounds += 1
-    resolved = state.select(
-        "id",
-        F.when(F.col("resolved"), F.col("anc")).alias("root_id"),
-        F.when(F.col("resolved"), F.col("dist")).alias("depth"),
+    resolved = _union(settled).select(
+        "id", F.col("anc").alias("root_id"), F.col("dist").alias("depth")
+    ).unionByName(
+        pending.select("id", F.lit(None).cast("string").alias("root_id"),
+                       F.lit(None).cast("long").alias("depth"))
     )
     return comments.select(F.col("_id").alias("comment_id"), "article_id").join(
         resolved.withColumnRenamed("id", "comment_id"), "comment_id"
