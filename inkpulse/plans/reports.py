@@ -14,16 +14,16 @@ from pyspark.sql import types as T
 
 from inkpulse.functions.columns import as_instant
 from inkpulse.operators import reports, views
+from inkpulse.operators.normalize import conform_to
 from inkpulse.schemas import (
-    REQUIRED_FIELDS,
     ACTIVE_USER_REPORT,
     ARTICLE_REPORT,
     DEFAULT_AS_OF,
+    REQUIRED_FIELDS,
     TAG_REPORT,
     TOP_USER_REPORT,
     USER_COUNT_REPORT,
 )
-from inkpulse.operators.normalize import conform_to
 from inkpulse.session import results_root, run_id, use_utc
 from inkpulse.sources.lake import write_result
 from inkpulse.sources.tables import BlogTables, read_tables
