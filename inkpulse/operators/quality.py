@@ -71,62 +71,87 @@ def event_quarantine(events: DataFrame, articles: DataFrame, accounts: DataFrame
     return classify_events(events, articles, accounts).select("event_id", "status")
 
 
-def _orphans(name: str, child: DataFrame, parent_keys: DataFrame) -> DataFrame:
-    """Rows and distinct values of a child column that match no parent key.
+# Each reference between tables: (relation name, child table, child column,
+# parent table, parent key).
+REFERENCES = (
+    ("engagement_events.post_id->blog_articles._id", "events", "post_id", "articles", "_id"),
+    ("engagement_events.user_id->blog_accounts.id", "events", "user_id", "accounts", "id"),
+    ("engagement_events.device_id->blog_devices.id", "events", "device_id", "devices", "id"),
+    ("blog_articles.author.id->blog_accounts.id", "articles", "author.id", "accounts", "id"),
+    ("blog_articles.edits.by->blog_accounts.id", "articles", "edits.by", "accounts", "id"),
+    ("blog_sessions.user_id->blog_accounts.id", "sessions", "user_id", "accounts", "id"),
+    ("blog_devices.user_id->blog_accounts.id", "devices", "user_id", "accounts", "id"),
+    ("blog_comments.article_id->blog_articles._id", "comments", "article_id", "articles", "_id"),
+    ("blog_comments.parent_id->blog_comments._id", "comments", "parent_id", "comments", "_id"),
+    ("blog_comments.author.id->blog_accounts.id", "comments", "author.id", "accounts", "id"),
+)
+
+
+_TAGGED = "array<struct<relation:string,value:string>>"
+
 
-    The child is first counted per value, so the anti-join sees one row per
-    distinct value.
+def _tagged(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One scan of a table giving a (relation, value) row per referenced value.
+
+    An array-valued column (edits.by) gives one row per element.
     """
-    per_value = child.filter(F.col("value").isNotNull()).groupBy("value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    parents = parent_keys.select(F.col("key").alias("value")).filter(F.col("value").isNotNull())
-    missing = per_value.join(parents, "value", "left_anti")
-    return missing.agg(
-        F.lit(name).alias("relation"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_values"),
-    )
+    cells = []
+    for relation, column in columns:
+        value = F.col(column)
+        values = value if column == "edits.by" else F.array(value)
+        tagged = F.transform(values, _tag_with(relation))
+        cells.append(F.coalesce(tagged, F.array().cast(_TAGGED)))
+    return df.select(F.explode(F.flatten(F.array(*cells))).alias("c")).select("c.*")
+
+
+def _tag_with(relation: str):
+    """A one-argument function that pairs a value with its relation name."""
+
+    def tag(value: Column) -> Column:
+        return F.struct(F.lit(relation).alias("relation"), value.cast("string").alias("value"))
+
+    return tag
 
 
 def orphan_references(events: DataFrame, articles: DataFrame, accounts: DataFrame,
                       sessions: DataFrame, comments: DataFrame, devices: DataFrame) -> DataFrame:
-    """For each cross-table reference, the child rows that point at nothing."""
-    article_ids = articles.select(F.col("_id").alias("key"))
-    account_ids = accounts.select(F.col("id").alias("key"))
-    device_ids = devices.select(F.col("id").alias("key"))
-    comment_ids = comments.select(F.col("_id").alias("key"))
-    edits_by = articles.select(F.explode("edits").alias("e")).select(F.col("e.by").alias("value"))
-    relations = [
-        ("engagement_events.post_id->blog_articles._id",
-         events.select(F.col("post_id").alias("value")), article_ids),
-        ("engagement_events.user_id->blog_accounts.id",
-         events.select(F.col("user_id").alias("value")), account_ids),
-        ("engagement_events.device_id->blog_devices.id",
-         events.select(F.col("device_id").alias("value")), device_ids),
-        ("blog_articles.author.id->blog_accounts.id",
-         articles.select(F.col("author.id").alias("value")), account_ids),
-        ("blog_articles.edits.by->blog_accounts.id", edits_by, account_ids),
-        ("blog_sessions.user_id->blog_accounts.id",
-         sessions.select(F.col("user_id").alias("value")), account_ids),
-        ("blog_devices.user_id->blog_accounts.id",
-         devices.select(F.col("user_id").alias("value")), account_ids),
-        ("blog_comments.article_id->blog_articles._id",
-         comments.select(F.col("article_id").alias("value")), article_ids),
-        ("blog_comments.parent_id->blog_comments._id",
-         comments.select(F.col("parent_id").alias("value")), comment_ids),
-        ("blog_comments.author.id->blog_accounts.id",
-         comments.select(F.col("author.id").alias("value")), account_ids),
-    ]
-    parts = []
-    for name, child, parent in relations:
-        child = child.select(F.col("value").cast("string").alias("value"))
-        parent = parent.select(F.col("key").cast("string").alias("key"))
-        parts.append(_orphans(name, child, parent))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """For each cross-table reference, the child rows that point at nothing.
+
+    Every table is scanned once as a child (all of its reference columns at
+    once) and once as a parent; the child values are counted per relation and
+    value before a single anti-join on (relation, value) against the tagged
+    parent keys, so a hot value reaches the join as one row.
+    """
+    tables = {"events": events, "articles": articles, "accounts": accounts,
+              "sessions": sessions, "comments": comments, "devices": devices}
+    children, parents = [], []
+    for name, table in tables.items():
+        as_child = [(rel, col) for rel, child, col, _, _ in REFERENCES if child == name]
+        if as_child:
+            children.append(_tagged(table, as_child))
+        as_parent = [(rel, key) for rel, _, _, parent, key in REFERENCES if parent == name]
+        if as_parent:
+            parents.append(_tagged(table, as_parent))
+    child_values = children[0]
+    for part in children[1:]:
+        child_values = child_values.unionByName(part)
+    parent_keys = parents[0]
+    for part in parents[1:]:
+        parent_keys = parent_keys.unionByName(part)
+    per_value = child_values.filter(F.col("value").isNotNull()).groupBy("relation", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    missing = per_value.join(parent_keys.filter(F.col("value").isNotNull()).distinct(),
+                             ["relation", "value"], "left_anti")
+    found = missing.groupBy("relation").agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_values"))
+    # Relations without orphans still report zeros: one row per known relation.
+    every = F.explode(F.array(*[F.lit(rel) for rel, *_ in REFERENCES])).alias("relation")
+    names = per_value.sparkSession.range(1).select(every)
+    return names.join(found, "relation", "left").select(
+        "relation",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+    )
 
 
 def event_kind_profile(events: DataFrame) -> DataFrame:
