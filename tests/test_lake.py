@@ -229,3 +229,28 @@ def test_refresh_counts_lines_written(spark, odd_dir, scratch_dir):
         with open(path, encoding="utf-8") as f:
             lines += sum(1 for _ in f)
     assert landed.rows == lines == devices.count()
+
+
+def test_refresh_all_rerun_leaves_one_snapshot_per_table(spark, odd_dir, scratch_dir):
+    first = {r.table: (r.path, r.rows) for r in lake.lake_refresh_all(spark, odd_dir, scratch_dir).collect()}
+    second = {r.table: (r.path, r.rows) for r in lake.lake_refresh_all(spark, odd_dir, scratch_dir).collect()}
+    assert first == second
+    roles = {"users": "accounts", "sessions": "sessions", "articles": "articles",
+             "comments": "comments", "events": "events", "devices": "devices"}
+    for table, (path, rows) in second.items():
+        assert path == LAKE_LAYOUT[table][0]
+        assert rows == read_table(spark, odd_dir, roles[table]).count()
+        assert lake.scan_lake_table(spark, scratch_dir, table).count() == rows
+
+
+def test_report_batch_writes_new_folders_each_run(spark, odd_dir, scratch_dir):
+    from inkpulse.plans import reports as report_jobs
+
+    first = {r.report: (r.path, r.rows) for r in report_jobs.report_batch(spark, odd_dir, results=scratch_dir).collect()}
+    second = {r.report: (r.path, r.rows) for r in report_jobs.report_batch(spark, odd_dir, results=scratch_dir).collect()}
+    assert set(first) == set(report_jobs.REPORT_NAMES)
+    for name in first:
+        assert first[name][0] != second[name][0]
+        assert first[name][1] == second[name][1]
+    assert first["active_user_count"][1] == 1
+    assert first["top_tags"][1] <= 10 and first["top_users"][1] <= 20
