@@ -233,6 +233,20 @@ def self_engagement(events: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
+def comment_moderation_by_article(comments: DataFrame) -> DataFrame:
+    """Per article: comments, those a moderator reviewed, those flagged as spam,
+    and the flagged share of the reviewed ones (null when none was reviewed)."""
+    per_article = comments.groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count("flagged").alias("reviewed"),
+        F.count_if(F.col("flagged")).alias("flagged"),
+    )
+    return per_article.withColumn(
+        "flagged_share",
+        F.when(F.col("reviewed") > 0, F.col("flagged").cast("double") / F.col("reviewed")),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered under their warehouse names.
 
 EVENT_DEDUP_SQL = """
@@ -340,3 +354,11 @@ FROM engagement_events e JOIN blog_articles a ON a._id = e.post_id AND a.author.
 WHERE e.user_id IS NOT NULL
 GROUP BY e.user_id
 """
+
+COMMENT_MODERATION_BY_ARTICLE_SQL = """
+SELECT article_id, count(*)::BIGINT AS comments, count(flagged)::BIGINT AS reviewed,
+       count(*) FILTER (WHERE flagged)::BIGINT AS flagged,
+       CASE WHEN count(flagged) > 0 THEN
+         (count(*) FILTER (WHERE flagged))::DOUBLE / count(flagged) END AS flagged_share
+FROM blog_comments GROUP BY article_id
+"""

@@ -85,6 +85,10 @@ def late_event_report(spark: SparkSession, tables_dir: str,
     return quality.late_event_report(read_table(use_utc(spark), tables_dir, "events"), threshold)
 
 
+def comment_moderation_by_article(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.comment_moderation_by_article(read_table(use_utc(spark), tables_dir, "comments"))
+
+
 def self_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return quality.self_engagement(t.events, t.articles)
