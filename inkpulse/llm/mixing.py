@@ -188,6 +188,18 @@ def _top_up(rows: DataFrame, extra: DataFrame, lacking: DataFrame) -> DataFrame:
         extra = extra.unionByName(more)
 
 
+def mixed_documents(docs: DataFrame, weights: DataFrame, seed: int = 1, id_column: str = "doc_id",
+                    source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """The documents of the mix, all columns kept, each row as often as the mix takes it.
+
+    Rows that share an id are taken equally often.
+    """
+    taken = mix(docs, weights, seed, id_column=id_column, source_column=source_column, text_column=text_column)
+    copies = saved(taken.groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0"), "copies")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
+    return docs.join(copies, F.col(id_column).eqNullSafe(F.col("_id"))).withColumn("_copy", each).select(docs.columns)
+
+
 def repeating_weights(docs: DataFrame, cycle: int = 3, source_column: str = "source") -> DataFrame:
     """Weights 1, 2, ... cycle and again from 1 for the sources in code point order, null last."""
     sources = docs.select(F.col(source_column).alias("source")).distinct()

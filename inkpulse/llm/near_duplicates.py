@@ -288,6 +288,19 @@ def _label(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.select("id", "n_shingles", own.alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """The documents without near duplicates, all columns kept: of each group the one with the smallest id stays.
+
+    Documents are told apart by their id. Rows without an id stay unless they
+    belong to a group with ids.
+    """
+    groups = near_duplicates(docs, shingle_words, percent, id_column, text_column)
+    dropped = saved(groups.filter(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(
+        F.col(id_column).alias("_dropped")).distinct(), "near-duplicates")
+    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+
+
 def three_word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped at a similarity of 0.9 of their three-word shingles."""
     return near_duplicates(corpus_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
