@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,35 +13,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from inkpulse.llm.words import LOWER, hash_spans, slices, word_spans
+
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
+BETWEEN = b"\x01"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words it has seen.
+    """Encodes texts through their different words and remembers words it has seen.
 
-    The tokenizer drops white space and never joins what stands on both sides
-    of it, so the ids of a text are those of its words in a row. Texts repeat
-    most of their words, which makes this several times as fast.
+    The tokenizer lower-cases, drops white space and never joins what stands on
+    both sides of it, nor a letter or digit with a full stop or comma after it.
+    So the ids of a text are those of its words in a row, and a word that
+    occurs often is encoded once.
     """
 
     def __init__(self, tokenizer: str, cached_words: int = CACHED_WORDS):
         """tokenizer: the content of its JSON file."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.between = self._ids([[BETWEEN]])[0][0]
         self.cached_words = cached_words
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[int, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice, and where each text's begin."""
+        # Special tokens are told apart by case, so texts that may hold one keep theirs.
+        low = data if b"<|" in data.tobytes() else LOWER[data]
+        starts, ends, first = word_spans(low, offsets, _before_stops(low))
+        keys, at, number = np.unique(hash_spans(low, starts, ends), return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        found = list(map(self.known.get, keys))
+        new = [i for i, ids in enumerate(found) if ids is None]
         if new:
-            if len(self.known) + len(new) > self.cached_words:
-                self.known, new = {}, list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+            raw = low.tobytes()
+            words = [raw[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
+            for i, ids in zip(new, self._encode_words(words)):
+                found[i] = ids
+            if len(self.known) + len(new) <= self.cached_words:
+                self.known.update((keys[i], found[i]) for i in new)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), "<u4")
+        of_word = sizes[number]
+        end = np.cumsum(of_word)
+        shift = (np.cumsum(sizes) - sizes)[number] - (end - of_word)
+        return flat[np.arange(len(of_word) and end[-1]) + np.repeat(shift, of_word)], np.concatenate(([0], end))[first]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Some hundred words in one text, with a mark between them that none of them holds."""
+        together = 1 if any(BETWEEN in w for w in words) else 400
+        groups = [words[i:i + together] for i in range(0, len(words), together)]
+        encoded = []
+        for ids in self._ids(groups):
+            marks = np.flatnonzero(ids == self.between) if together > 1 else np.zeros(0, np.int64)
+            raw, begin, end = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
+            encoded += [raw[a:b] for a, b in zip(begin, end)]
+        return encoded
+
+    def _ids(self, groups: list[list[bytes]]) -> list[np.ndarray]:
+        texts = [(b" " + BETWEEN + b" ").join(words).decode() for words in groups]
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _before_stops(low: np.ndarray) -> np.ndarray:
+    """Full stops and commas that follow a letter a-z or a digit."""
+    stop = np.flatnonzero((low == ord(".")) | (low == ord(",")))
+    stop = stop[stop > 0]
+    before = low[stop - 1]
+    return stop[((before >= ord("a")) & (before <= ord("z"))) | ((before >= ord("0")) & (before <= ord("9")))]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder per Python worker, so later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_column: str = "doc_id",
@@ -56,24 +103,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_column:
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
-        end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        encoder = _encoder(tokenizer.value)
         for batch in batches:
-            rows, piece, start, length, ids, held = [], [], [], [], [], 0
-            for i, text in enumerate(batch.column(1).cast(pa.binary())):
-                encoded = encoder.encode(text.as_py()) + end
-                for at in range(0, len(encoded), 4 * capacity):
-                    part = encoded[at:at + 4 * capacity]
-                    rows.append(i), piece.append(at // (4 * capacity)), start.append(at // 4)
-                    length.append(len(part) // 4), ids.append(part)
-                held += len(encoded)
-                if held > 32_000_000 or i + 1 == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
-                         pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                        names=[id_column, "piece", "start", "length", "ids"],
-                    )
-                    rows, piece, start, length, ids, held = [], [], [], [], [], 0
+            for row, data, offsets in slices(batch.column(1)):
+                ids, begin = encoder.encode(data, offsets)
+                raw = np.insert(ids, begin[1:], END_OF_DOCUMENT).astype("<u4").tobytes()
+                lengths = np.diff(begin) + 1
+                count = -(-lengths // capacity)
+                text = np.repeat(np.arange(len(lengths)), count)
+                piece = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+                length = np.minimum(lengths[text] - piece * capacity, capacity)
+                end = 4 * np.cumsum(length)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + text)), pa.array(piece.astype(np.int32)),
+                     pa.array(piece * capacity), pa.array(length),
+                     pa.array([raw[a:b] for a, b in zip((end - 4 * length).tolist(), end.tolist())], pa.binary())],
+                    names=[id_column, "piece", "start", "length", "ids"],
+                )
 
     texts = docs.select(id_column, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
     id_type = texts.schema[id_column].dataType.simpleString()

@@ -67,13 +67,19 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the first word of every text (one entry more than texts)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               also_at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the first word of every text (one entry more than texts).
+
+    Words are also cut at the bytes `also_at`.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~_SPACE[data]
     border = np.zeros(len(data) + 1, dtype=bool)
     border[offsets] = True
+    if also_at is not None:
+        border[also_at] = True
     start = inside.copy()
     start[1:] &= ~inside[:-1] | border[1:-1]
     end = inside.copy()
