@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from inkpulse.llm.storage import corpus_table, saved
 from inkpulse.llm.words import LOWER, hash_spans, mix, slices, word_spans
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 2_000_000
 SPACE = 0x20
 #: Marks counts of what follows the first two bytes of a word, beside those of any two bytes.
 WORD_START = 1 << 24
 
 
 def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text",
-                          parts: int = 512) -> DataFrame:
+                          parts: int = 256) -> DataFrame:
     """Score every document with a model trained on those for which `held_out` is not true.
 
     held_out is an SQL condition. The tokens of a text are its lower-cased

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from inkpulse.llm.words import LOWER, hash_spans, slices, word_spans
 
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 BETWEEN = b"\x01"
 
 
