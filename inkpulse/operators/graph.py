@@ -96,8 +96,8 @@ def author_influence_rank(events: DataFrame, articles: DataFrame, damping: float
         dangling_mass = summary.get("dangling_mass") or 0.0
         moved = summary.get("moved")
         if moved is not None and moved <= tolerance:
-            break
-    return ranks.select("user_id", "influence")
+            return ranks.select("user_id", "influence")
+    raise RuntimeError(f"ranks still move by more than {tolerance} after {max_rounds} rounds")
 
 
 def interaction_edges(comments: DataFrame, articles: DataFrame) -> DataFrame:
@@ -168,6 +168,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         current = after
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     both = _both_ways(current)
     return both.groupBy(F.col("u").alias("user_id")).agg(F.min("v").alias("m")).select(
         "user_id", F.least("m", "user_id").alias("component")

@@ -126,10 +126,10 @@ def user_search(spark: SparkSession, tables_dir: str, query: str = "", min_posts
 def article_search(spark: SparkSession, tables_dir: str, query: str | None = None,
                    category: str | None = None, username: str | None = None,
                    min_likes: int = 0, min_views: int = 0, order_by: str = "views",
-                   first: int = 1, last: int = 20) -> DataFrame:
+                   min: int = 1, max: int = 20) -> DataFrame:
     t = _tables(spark, tables_dir)
     return profiles.article_search(t.events, t.articles, t.accounts, query, category, username,
-                                   min_likes, min_views, order_by, first, last)
+                                   min_likes, min_views, order_by, min, max)
 
 
 def most_active_reader(events: DataFrame) -> str | None:
@@ -147,13 +147,13 @@ def most_active_reader(events: DataFrame) -> str | None:
 
 def read_history(spark: SparkSession, tables_dir: str, user_id: str | None = None,
                  min_date: datetime | str = datetime(2025, 7, 1),
-                 max_date: datetime | str = DEFAULT_AS_OF, first: int = 1,
-                 last: int = 20) -> DataFrame:
+                 max_date: datetime | str = DEFAULT_AS_OF, min: int = 1,
+                 max: int = 20) -> DataFrame:
     """A reader's history page; without a user id, that of the most active reader."""
     events = read_table(use_utc(spark), tables_dir, "events")
     if user_id is None:
         user_id = most_active_reader(events)
-    return profiles.read_history(events, user_id, min_date, max_date, first, last)
+    return profiles.read_history(events, user_id, min_date, max_date, min, max)
 
 
 def top_commenters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

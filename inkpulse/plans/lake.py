@@ -33,10 +33,10 @@ def _landed_rows(spark: SparkSession, landed: list[tuple[str, Landed]]) -> DataF
 
 
 def land(spark: SparkSession, df: DataFrame, table: str, root: str,
-         run: str | None = None) -> Landed:
-    """Full refresh of one upstream table's lake folder."""
+         run: str | None = None, exact: bool = False) -> Landed:
+    """Full refresh of one upstream table's lake folder; exact keeps microseconds."""
     folder, _ = LAKE_LAYOUT[table]
-    return refresh_snapshot(spark, df, root, folder, run)
+    return refresh_snapshot(spark, df, root, folder, run, exact)
 
 
 def land_users_sessions(spark: SparkSession, tables_dir: str, root: str,
@@ -148,9 +148,9 @@ def merge_into_lake_table(spark: SparkSession, root: str, table: str, feed: Data
 
     The merged table is written complete before it replaces the folder it was
     read from, so a stop leaves the previous snapshot in place and a replay of
-    the same feed yields the same table.
+    the same feed yields the same table. Timestamps keep their microseconds.
     """
     folder, schema = LAKE_LAYOUT[table]
     current = read_snapshot(use_utc(spark), root, folder, schema)
-    land(spark, merge_changes(current, feed, key), table, root)
+    land(spark, merge_changes(current, feed, key), table, root, exact=True)
     return read_snapshot(spark, root, folder, schema)

@@ -44,45 +44,47 @@ def _store(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType,
     return report, path, rows
 
 
-def _report(spark: SparkSession, t: BlogTables, name: str, as_of, scores: DataFrame | None):
+def _report(spark: SparkSession, t: BlogTables, name: str, as_of, scores: DataFrame | None,
+            k: int | None = None):
+    size = {} if k is None else {"k": k}
     if name in ("top_tags", "top_tags_avg", "top_articles") and scores is None:
         scores = views.post_scores(t.events, t.articles, as_of)
     if name == "top_tags":
-        return reports.top_tags(scores), TAG_REPORT
+        return reports.top_tags(scores, **size), TAG_REPORT
     if name == "top_tags_avg":
-        return reports.top_tags_avg(scores), TAG_REPORT
+        return reports.top_tags_avg(scores, **size), TAG_REPORT
     if name == "top_articles":
-        return reports.top_articles(scores, t.accounts), ARTICLE_REPORT
+        return reports.top_articles(scores, t.accounts, **size), ARTICLE_REPORT
     if name == "active_users":
         return reports.active_users(t.accounts, t.sessions, as_of), ACTIVE_USER_REPORT
     if name == "active_user_count":
         return reports.active_user_count(t.sessions, as_of), USER_COUNT_REPORT
     if name == "top_users":
-        return reports.top_users(t.accounts, t.events, t.articles), TOP_USER_REPORT
+        return reports.top_users(t.accounts, t.events, t.articles, **size), TOP_USER_REPORT
     raise ValueError(f"unknown report {name}")
 
 
 def _stored_report(spark: SparkSession, tables_dir: str, name: str, as_of,
-                   results: str | None, strict: bool = False) -> DataFrame:
+                   results: str | None, strict: bool = False, k: int | None = None) -> DataFrame:
     spark = use_utc(spark)
-    df, schema = _report(spark, read_tables(spark, tables_dir), name, as_of, None)
+    df, schema = _report(spark, read_tables(spark, tables_dir), name, as_of, None, k)
     return _store(spark, df, name, schema, results, strict=strict)[0]
 
 
 def top_tags(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-             results: str | None = None) -> DataFrame:
-    return _stored_report(spark, tables_dir, "top_tags", as_of, results)
+             results: str | None = None, k: int = 10) -> DataFrame:
+    return _stored_report(spark, tables_dir, "top_tags", as_of, results, k=k)
 
 
 def top_tags_avg(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                 results: str | None = None) -> DataFrame:
-    return _stored_report(spark, tables_dir, "top_tags_avg", as_of, results)
+                 results: str | None = None, k: int = 10) -> DataFrame:
+    return _stored_report(spark, tables_dir, "top_tags_avg", as_of, results, k=k)
 
 
 def top_articles(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                 results: str | None = None, strict: bool = False) -> DataFrame:
+                 results: str | None = None, strict: bool = False, k: int = 10) -> DataFrame:
     """The top articles report; strict fails it when an author's username is missing."""
-    return _stored_report(spark, tables_dir, "top_articles", as_of, results, strict)
+    return _stored_report(spark, tables_dir, "top_articles", as_of, results, strict, k)
 
 
 def active_users(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
@@ -96,8 +98,9 @@ def active_user_count(spark: SparkSession, tables_dir: str,
     return _stored_report(spark, tables_dir, "active_user_count", as_of, results)
 
 
-def top_users(spark: SparkSession, tables_dir: str, results: str | None = None) -> DataFrame:
-    return _stored_report(spark, tables_dir, "top_users", DEFAULT_AS_OF, results)
+def top_users(spark: SparkSession, tables_dir: str, results: str | None = None,
+              k: int = 20) -> DataFrame:
+    return _stored_report(spark, tables_dir, "top_users", DEFAULT_AS_OF, results, k=k)
 
 
 REPORT_NAMES = (

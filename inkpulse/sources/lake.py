@@ -2,9 +2,10 @@
 
 A snapshot is written into a hidden staging folder and moved into place only
 once complete, so a failed or stopped run leaves the previous snapshot
-readable and never a partial file set. The folder it replaces is moved under
-``_retired/`` beside it rather than deleted; retention of retired snapshots is
-left to the lake's operator.
+readable and never a partial file set. The folder it replaces is moved out of
+the lake, to ``<root>-retired``, rather than deleted, so nothing under the lake
+root holds columns that a newer snapshot left out; retention of retired
+snapshots is left to the lake's operator.
 """
 
 from __future__ import annotations
@@ -21,17 +22,21 @@ from inkpulse.sources import storage
 
 # Text form of every timestamp in the lake: whole seconds, UTC.
 LAKE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Merged tables keep microseconds; snapshots of both forms can be read.
+EXACT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 # Text form of timestamps in stored reports: microseconds kept, UTC.
 RESULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists",
+                 timestamps: str = LAKE_TIMESTAMP_FORMAT) -> None:
     """One UTF-8 JSON object per row, null fields written as explicit nulls."""
     (
         df.write.mode(mode)
         .option("ignoreNullFields", "false")
-        .option("timestampFormat", LAKE_TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", LAKE_TIMESTAMP_FORMAT)
+        .option("timestampFormat", timestamps)
+        .option("timestampNTZFormat", timestamps)
         .option("timeZone", "UTC")
         .option("encoding", "UTF-8")
         .json(path)
@@ -43,8 +48,8 @@ def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return (
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
-        .option("timestampFormat", LAKE_TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", LAKE_TIMESTAMP_FORMAT)
+        .option("timestampFormat", READ_TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", READ_TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .option("encoding", "UTF-8")
         .json(path)
@@ -60,30 +65,40 @@ class Landed:
     rows: int
 
 
-def publish(spark: SparkSession, staged: str, target: str, run: str) -> None:
-    """Move a complete staged folder into place, retiring the previous one."""
-    parent, name = target.rstrip("/").rsplit("/", 1)
-    if storage.exists(spark, target):
-        storage.rename(spark, target, f"{parent}/_retired/{name}/{run}")
-    storage.rename(spark, staged, target)
+def publish(spark: SparkSession, staged: str, root: str, folder: str, run: str) -> None:
+    """Move a complete staged folder into place, retiring the previous one.
+
+    If the new folder cannot be moved in, the previous one is put back.
+    """
+    target, retired = f"{root}/{folder}", f"{root.rstrip('/')}-retired/{folder}/{run}"
+    replaces = storage.exists(spark, target)
+    if replaces:
+        storage.rename(spark, target, retired)
+    try:
+        storage.rename(spark, staged, target)
+    except Exception:
+        if replaces:
+            storage.rename(spark, retired, target)
+        raise
 
 
 def refresh_snapshot(spark: SparkSession, df: DataFrame, root: str, folder: str,
-                     run: str | None = None) -> Landed:
+                     run: str | None = None, exact: bool = False) -> Landed:
     """Replace ``<root>/<folder>`` by a full snapshot of df as JSON lines.
 
-    Timestamps are cut to whole seconds; the line count is observed while
+    Timestamps are cut to whole seconds unless exact; the line count is observed while
     writing, so the data is read once.
     """
     run = run or run_id()
     parent, name = folder.rstrip("/").rsplit("/", 1)
     staged = f"{root}/{parent}/_staging/{name}/{run}"
     observed = Observation(f"landed_{name}_{run.replace('-', '_')}")
-    counted = normalize_timestamps(df).observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_ndjson(counted, staged)
+    rows_to_land = df if exact else normalize_timestamps(df)
+    counted = rows_to_land.observe(observed, F.count(F.lit(1)).alias("rows"))
+    write_ndjson(counted, staged, timestamps=EXACT_TIMESTAMP_FORMAT if exact else LAKE_TIMESTAMP_FORMAT)
     rows = int(observed.get.get("rows", 0))
     target = f"{root}/{folder}"
-    publish(spark, staged, target, run)
+    publish(spark, staged, root, folder, run)
     return Landed(folder, target, rows)
 
 

@@ -157,17 +157,14 @@ def current_hourly_engagement(spark: SparkSession, run: StreamRun) -> DataFrame:
     return latest_per_key(spark, run.output, HOURLY, ["post_id", "window_start"])
 
 
-def start_event_dedup(events: DataFrame, run: StreamRun, lateness: str = "1 day",
-                      once: bool = True) -> StreamingQuery:
+def start_event_dedup(events: DataFrame, run: StreamRun, once: bool = True) -> StreamingQuery:
     """Emit the first copy of every event_id, dropping retried copies.
 
-    Copies of an event share its received_at, so ids are remembered only
-    while their received_at lies within lateness of the newest one seen,
-    which keeps the state bounded.
+    Every id is remembered, however old: an upload or backfill may arrive days
+    late and in any order, and none of its events may be lost. The ids live in
+    the state store, split over the shuffle partitions.
     """
-    unique = events.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
-        ["event_id"]
-    )
+    unique = events.dropDuplicates(["event_id"])
     writer = unique.writeStream.format("parquet").option("path", run.output)
     return _start(writer, run, once)
 

@@ -21,6 +21,7 @@ from inkpulse.operators.normalize import normalize_documents, normalize_timestam
 from inkpulse.plans import lake
 from inkpulse.schemas import ACCOUNTS, ARTICLES, COMMENTS, EVENTS, LAKE_LAYOUT
 from inkpulse.sources.ingest import read_document_export, read_in_ranges
+from inkpulse.sources import lake as sources_lake
 from inkpulse.sources.lake import read_ndjson, read_result, refresh_snapshot, write_result
 from inkpulse.sources.tables import read_table
 
@@ -254,3 +255,19 @@ def test_report_batch_writes_new_folders_each_run(spark, odd_dir, scratch_dir):
         assert first[name][1] == second[name][1]
     assert first["active_user_count"][1] == 1
     assert first["top_tags"][1] <= 10 and first["top_users"][1] <= 20
+
+
+def test_public_snapshot_leaves_no_credentials_in_the_lake(spark, odd_dir, scratch_dir):
+    root = f"{scratch_dir}/lake"
+    lake.snapshot_users_sessions(spark, odd_dir, root)
+    lake.privacy_safe_accounts_snapshot(spark, odd_dir, root)
+    files = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names]
+    assert files and not any(b"password_hash" in open(f, "rb").read() for f in files)
+
+
+def test_previous_snapshot_stays_when_the_new_one_cannot_be_moved_in(spark, scratch_dir):
+    root = f"{scratch_dir}/lake"
+    sources_lake.refresh_snapshot(spark, spark.range(3), root, "a/b")
+    with pytest.raises(Exception):
+        sources_lake.publish(spark, f"{root}/missing", root, "a/b", "run")
+    assert sources_lake.read_snapshot(spark, root, "a/b", spark.range(1).schema).count() == 3

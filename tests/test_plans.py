@@ -7,6 +7,7 @@ import pytest
 
 from inkpulse.operators import profiles, reports, views as view_ops
 from inkpulse.plans import analytics, views
+from inkpulse.plans import reports as report_jobs
 from inkpulse.sources.tables import read_tables
 
 LAZY_JOBS = [
@@ -67,3 +68,8 @@ def test_expiry_filter_reaches_the_scan(spark, sf_dir):
     formatted = formatted_plan(reports.active_users(t.accounts, t.sessions, "2026-01-01"))
     assert "GreaterThan(expires_at" in formatted
     assert "ReadSchema: struct<user_id:string,expires_at:timestamp>" in formatted
+
+
+def test_reports_take_their_size(spark, small_dir, scratch_dir):
+    assert report_jobs.top_tags(spark, small_dir, results=scratch_dir, k=3).count() == 3
+    assert report_jobs.top_users(spark, small_dir, results=scratch_dir, k=4).count() == 4

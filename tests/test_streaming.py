@@ -105,3 +105,17 @@ def test_hourly_counts_between_on_time_and_all_rows(spark, landing, tmp_path):
         assert all(a <= c <= b for a, c, b in zip(on, counted, every)), r
         if any(on):
             assert r.views is not None, r
+
+
+def test_dedup_loses_nothing_when_files_arrive_newest_first(spark, landing, tmp_path):
+    events, root = landing
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i in range(6):
+        src = next(p for p in (root / "all" / f"part{i}").iterdir() if p.name.startswith("part-"))
+        target = inbox / f"file{i}.parquet"
+        target.write_bytes(src.read_bytes())
+        os.utime(target, (1_700_000_000 - 60 * i,) * 2)
+    run = StreamRun(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    engagement.run_to_end(engagement.start_event_dedup(engagement.event_stream(spark, str(inbox), 1), run))
+    assert_same_rows(engagement.read_sink(spark, run).collect(), quality.event_dedup(events).collect())
