@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from inkpulse.llm.words import LOWER, hash_spans, slices, word_spans
 
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
+SLICE_BYTES = 4_000_000
 BETWEEN = b"\x01"
 
 
@@ -105,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_column:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            for row, data, offsets in slices(batch.column(1)):
+            for row, data, offsets in slices(batch.column(1), SLICE_BYTES):
                 ids, begin = encoder.encode(data, offsets)
                 raw = np.insert(ids, begin[1:], END_OF_DOCUMENT).astype("<u4").tobytes()
                 lengths = np.diff(begin) + 1
