@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from inkpulse.llm.license_templates import LICENSE_TEMPLATES
-from inkpulse.llm.storage import corpus_table
+from inkpulse.llm.storage import corpus_table, map_texts
 from inkpulse.llm.words import LOWER, hash_spans, shingle_hashes, slices, word_spans
 
 RUN_WORDS = 3
@@ -157,7 +157,9 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
 
     texts = docs.select(id_column, docs[text_column].cast("string").alias("_text"))
     id_type = texts.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(scan, f"`{id_column}` {id_type}, license string, coverage double, start bigint, `end` bigint")
+    return map_texts(
+        texts, scan, f"`{id_column}` {id_type}, license string, coverage double, start bigint, `end` bigint"
+    )
 
 
 def _characters(data: np.ndarray) -> int:

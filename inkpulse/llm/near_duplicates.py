@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkpulse.llm.parity_sketch import Threshold, signatures
-from inkpulse.llm.storage import corpus_table, saved
+from inkpulse.llm.storage import corpus_table, map_texts, saved
 from inkpulse.llm.words import distinct_shingles, mix
 from inkpulse.operators.graph import connected_components
 
@@ -94,8 +94,8 @@ def _sketch(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataF
 
     id_type = texts.schema["id"].dataType.simpleString()
     fields = ", ".join(f"{b} bigint" for b in BITS)
-    return texts.mapInArrow(
-        sketch, f"id {id_type}, n_shingles bigint, node bigint, {fields}, signatures binary"
+    return map_texts(
+        texts, sketch, f"id {id_type}, n_shingles bigint, node bigint, {fields}, signatures binary"
     )
 
 
@@ -170,7 +170,7 @@ class _Verifier:
                     [batch.column(0), batch.column(1)], names=["u", "v"]
                 ).filter(pa.array(same))
 
-        return saved(both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "u bigint, v bigint"), "links")
+        return saved(map_texts(both.select("a", "b", "set_a", "set_b"), compare, "u bigint, v bigint"), "links")
 
     def _near(self, pairs: DataFrame) -> DataFrame:
         sides = [self.nodes.select(*(F.col(c).alias(f"{c}_{s}") for c in self.nodes.columns)) for s in "ab"]
@@ -203,7 +203,7 @@ class _Verifier:
                     )
 
         return saved(
-            texts.mapInArrow(shingle, "node bigint, shingles binary").dropDuplicates(["node"]), "shingle-sets"
+            map_texts(texts, shingle, "node bigint, shingles binary").dropDuplicates(["node"]), "shingle-sets"
         )
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from inkpulse.llm.storage import map_texts
 from inkpulse.llm.words import LOWER, hash_spans, slices, word_spans
 
 END_OF_DOCUMENT = 0
 CACHED_WORDS = 700_000
-SLICE_BYTES = 4_000_000
 BETWEEN = b"\x01"
 
 
@@ -34,9 +34,12 @@ class WordEncoder:
         """tokenizer: the content of its JSON file."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.between = self._ids([[BETWEEN]])[0][0]
+        self.between = self._ids(BETWEEN)[0]
         self.cached_words = cached_words
-        self.known: dict[int, bytes] = {}
+        # Sorted hashes of the known words, and where the ids of each begin and how many there are.
+        self.keys = np.zeros(0, np.uint64)
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a slice, and where each text's begin."""
@@ -44,37 +47,43 @@ class WordEncoder:
         low = data if b"<|" in data.tobytes() else LOWER[data]
         starts, ends, first = word_spans(low, offsets, _before_stops(low))
         keys, at, number = np.unique(hash_spans(low, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        found = list(map(self.known.get, keys))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if new:
+        place = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), dtype=bool)
+        inside = place < len(self.keys)
+        known[inside] = self.keys[place[inside]] == keys[inside]
+        new, old = np.flatnonzero(~known), place[known]
+        begin, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        begin[known], size[known] = self.begin[old], self.size[old]
+        ids = self.ids
+        if len(new):
             raw = low.tobytes()
-            words = [raw[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-            for i, ids in zip(new, self._encode_words(words)):
-                found[i] = ids
-            if len(self.known) + len(new) <= self.cached_words:
-                self.known.update((keys[i], found[i]) for i in new)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat = np.frombuffer(b"".join(found), "<u4")
-        of_word = sizes[number]
+            encoded = self._encode_words([raw[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            size[new] = np.fromiter(map(len, encoded), np.int64, len(new))
+            begin[new] = len(ids) + np.cumsum(size[new]) - size[new]
+            ids = np.concatenate([ids, *encoded])
+            if len(self.keys) + len(new) <= self.cached_words:
+                self.keys = np.insert(self.keys, place[new], keys[new])
+                self.begin = np.insert(self.begin, place[new], begin[new])
+                self.size = np.insert(self.size, place[new], size[new])
+                self.ids = ids
+        of_word = size[number]
         end = np.cumsum(of_word)
-        shift = (np.cumsum(sizes) - sizes)[number] - (end - of_word)
-        return flat[np.arange(len(of_word) and end[-1]) + np.repeat(shift, of_word)], np.concatenate(([0], end))[first]
+        shift = begin[number] - (end - of_word)
+        return ids[np.arange(len(of_word) and end[-1]) + np.repeat(shift, of_word)], np.concatenate(([0], end))[first]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[np.ndarray]:
         """Some hundred words in one text, with a mark between them that none of them holds."""
         together = 1 if any(BETWEEN in w for w in words) else 400
-        groups = [words[i:i + together] for i in range(0, len(words), together)]
         encoded = []
-        for ids in self._ids(groups):
-            marks = np.flatnonzero(ids == self.between) if together > 1 else np.zeros(0, np.int64)
-            raw, begin, end = ids.tobytes(), [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), 4 * len(ids)]
-            encoded += [raw[a:b] for a, b in zip(begin, end)]
+        for i in range(0, len(words), together):
+            ids = self._ids((b" " + BETWEEN + b" ").join(words[i:i + together]))
+            marks = np.flatnonzero(ids == self.between).tolist() if together > 1 else []
+            encoded += [ids[a:b] for a, b in zip([0, *(m + 1 for m in marks)], [*marks, len(ids)])]
         return encoded
 
-    def _ids(self, groups: list[list[bytes]]) -> list[np.ndarray]:
-        texts = [(b" " + BETWEEN + b" ").join(words).decode() for words in groups]
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: bytes) -> np.ndarray:
+        # The batch call is the one that leaves out the places of tokens.
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, dtype="<u4")
 
 
 def _before_stops(low: np.ndarray) -> np.ndarray:
@@ -106,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_column:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            for row, data, offsets in slices(batch.column(1), SLICE_BYTES):
+            for row, data, offsets in slices(batch.column(1)):
                 ids, begin = encoder.encode(data, offsets)
                 raw = np.insert(ids, begin[1:], END_OF_DOCUMENT).astype("<u4").tobytes()
                 lengths = np.diff(begin) + 1
@@ -124,6 +133,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_column:
 
     texts = docs.select(id_column, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
     id_type = texts.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(
-        pieces, f"`{id_column}` {id_type}, piece int, start bigint, length bigint, ids binary"
+    return map_texts(
+        texts, pieces, f"`{id_column}` {id_type}, piece int, start bigint, length bigint, ids binary"
     )
