@@ -139,9 +139,13 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, disclosure: float) -
     if candidates.isEmpty():
         return candidates.select("entity", "term")
     of_entity = entities.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    # Words are counted before they meet the candidates: one row per word and task is moved.
+    # Few words are candidates. While these are small enough to broadcast, Spark drops the
+    # others before the shuffle; beyond that, one row per word and task is moved.
     all_words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), F.lit(0))))
-    of_term = texts.select(all_words.alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    of_term = (
+        texts.select(all_words.alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+        .join(candidates.select("term"), "term", "left_semi")
+    )
     total = F.log(F.lit(float(documents)))
     information = total - F.log("with_entity")
     mutual = F.log("both") + total - F.log("with_entity") - F.log("with_term")
