@@ -1,15 +1,17 @@
 """Scoring of documents by prediction by partial matching (PPM).
 
-The model spells each word byte by byte. The context of a byte is the whole
-beginning of its word, a path in the trie of all training words. Where a word
-leaves the trie, the model escapes to shorter contexts: the last two bytes,
-the last one, none. Symbols already predicted by the longer context are
-excluded from the shorter one, so every context gives a proper distribution.
-
-The trie grows with the corpus and is never in one place. Documents are read
-in blocks; each block sends its different words, dealt by their first three
-bytes, to the part of the trie that holds them, and gets their scores back.
-Only counts of contexts of up to two bytes are gathered for all tasks.
+The model spells a text byte by byte, its words parted by single spaces. The
+context of a byte is what stands before it, across words: the last `order`
+bytes, and within a longer word everything from its beginning. From each
+context the model escapes to the next shorter one, down to none. The shorter
+prediction is blended in with the weight of an escape, so every context gives a
+proper distribution and one count of all contexts is enough.
+
+The contexts grow with the corpus and are never in one place. Documents are
+read in blocks; each block sends its different contexts, dealt by hash, to the
+part that counts them over all training texts, and gets their counts or
+probabilities back. Only counts of contexts of up to two bytes are gathered for
+all tasks.
 """
 
 from __future__ import annotations
@@ -22,17 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkpulse.llm.storage import corpus_table, saved
+from inkpulse.llm.storage import corpus_table, map_texts, saved
 from inkpulse.llm.words import LOWER, hash_spans, mix, slices, word_spans
 
 BLOCK_BYTES = 2_000_000
 SPACE = 0x20
-#: Marks counts of what follows the first two bytes of a word, beside those of any two bytes.
-WORD_START = 1 << 24
+ORDER = 5
+#: Kinds of contexts: the last bytes, and a word from its beginning.
+LAST_BYTES, WORD = 0, 1
 
 
 def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text",
-                          parts: int = 256) -> DataFrame:
+                          parts: int = 256, order: int = ORDER) -> DataFrame:
     """Score every document with a model trained on those for which `held_out` is not true.
 
     held_out is an SQL condition. The tokens of a text are its lower-cased
@@ -41,31 +44,40 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
     probability by smoothed counts of whole tokens) and score (log10 probability
     by the PPM model). Null and empty texts have the end as their only token.
 
-    parts is the number of pieces of the trie; one must fit into a task.
+    order (3 to 7) is the longest context that reaches over the beginning of a
+    word, in bytes. parts is the number of pieces of the contexts of each kind;
+    one must fit into a task.
     """
+    if not 3 <= order <= 7:
+        raise ValueError("order must be from 3 to 7")
     texts = docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
         F.col(text_column).cast("string").alias("text"),
     )
     id_type = texts.schema["id"].dataType.simpleString()
-    blocks = saved(texts.mapInArrow(
-        _read_blocks(parts),
-        f"id {id_type}, held_out boolean, block string, part int, tokens binary, words binary, counts binary",
-    ), "word-blocks")
-    documents = blocks.filter("part is null").select("id", "held_out", "block", "tokens")
-    ends = documents.filter("not held_out").count()
-    low = _low_orders(blocks, ends)
-    words = saved(
-        blocks.filter("part >= 0").select("part", "block", "words", "counts")
-        .groupBy("part").applyInArrow(_score_part(docs.sparkSession, low), "part int, block string, seen binary, scores binary, known bigint, trained bigint"),
-        "word-scores",
+    blocks = saved(map_texts(
+        texts, _read_blocks,
+        f"block string, ids array<{id_type}>, held_out array<boolean>, text binary, sizes binary, keys binary, counts binary, ends bigint",
+    ), "text-blocks")
+    ends = blocks.agg(F.sum("ends")).first()[0] or 0
+    low = _low_orders(blocks)
+    contexts = map_texts(blocks.select("block", "held_out", "text", "sizes"), _block_contexts(parts, order),
+                         "block string, kind int, part int, keys binary, counts binary")
+    counted = saved(
+        contexts.groupBy("kind", "part").applyInArrow(
+            _count_part(docs.sparkSession, low, order),
+            "block string, kind int, part int, found binary, known bigint, trained bigint",
+        ),
+        "context-counts",
     )
-    known, trained = words.agg(F.sum("known"), F.sum("trained")).first()
+    known, trained = counted.agg(F.sum("known"), F.sum("trained")).first()
     total, distinct = (trained or 0) + ends, (known or 0) + (ends > 0)
     smoothed = float(np.log10(total + 0.1 * (distinct + 1)))
-    end_score = float(np.log10(low.two[SPACE << 8 | SPACE, SPACE]))
-    scored = documents.groupBy("block").cogroup(words.select("block", "part", "seen", "scores").groupBy("block")).applyInArrow(
-        _score_documents, f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double"
+    scored = (
+        blocks.select("block", "ids", "held_out", "text", "sizes").groupBy("block")
+        .cogroup(counted.select("block", "kind", "part", "found").groupBy("block"))
+        .applyInArrow(_score_documents(parts, order),
+                      f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double")
     )
     return scored.select(
         F.col("id").alias(id_column), "held_out",
@@ -73,94 +85,147 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
         (F.col("n_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + float(np.log10(ends + 0.1)) - (F.col("n_tokens") + 1) * smoothed).alias("base_score"),
-        (F.col("score") + end_score).alias("score"),
+        "score",
     )
 
 
-def _read_blocks(parts: int):
-    """Cut documents into blocks: rows for their documents, their different words by part, and their short contexts."""
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in blocks: their spelled texts, and the counts of their short contexts."""
+    for batch in batches:
+        for row, data, offsets in slices(batch.column(2), BLOCK_BYTES):
+            n = len(offsets) - 1
+            text, sizes = _spell(LOWER[data], offsets)
+            held_out = batch.column(1).slice(row, n)
+            training = ~held_out.to_numpy(zero_copy_only=False)
+            short = _last_bytes(text, sizes, 2)[np.repeat(training, sizes)]
+            keys, counts = np.unique(short, return_counts=True)
+            whole = pa.array([0, n], pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                pa.array([uuid.uuid4().hex]),
+                pa.ListArray.from_arrays(whole, batch.column(0).slice(row, n)),
+                pa.ListArray.from_arrays(whole, held_out),
+                pa.array([text.tobytes()], pa.binary()), pa.array([sizes.astype("<i8").tobytes()], pa.binary()),
+                pa.array([keys.astype("<i8").tobytes()], pa.binary()), pa.array([counts.astype("<i8").tobytes()], pa.binary()),
+                pa.array([int(training.sum())], pa.int64()),
+            ], names=["block", "ids", "held_out", "text", "sizes", "keys", "counts", "ends"])
+
+
+def _spell(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row and their sizes: a space after each word, and one more, an empty word, as the end."""
+    starts, ends, first = word_spans(data, offsets)
+    size = ends - starts + 1
+    at = np.concatenate(([0], np.cumsum(size)))
+    source = np.arange(at[-1]) + np.repeat(starts - at[:-1], size)
+    text = np.append(data, np.uint8(SPACE))[source]
+    text[at[1:] - 1] = SPACE
+    return np.insert(text, at[first[1:]], SPACE), np.diff(at[first]) + 1
+
+
+def _last_bytes(text: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """Each byte with the `order` bytes before it as one number; before a text there are spaces."""
+    inner = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = text.astype(np.uint64)
+    for back in range(1, order + 1):
+        before = np.full(len(text), SPACE, np.uint64)
+        before[back:] = text[:-back]
+        before[inner < back] = SPACE
+        keys |= before << np.uint64(8 * back)
+    return keys
+
+
+def _word_beginnings(text: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts from the beginning of a word: their places, the hashed context with the next byte, which end a word, and which are longer than the last bytes.
+
+    Of beginnings that the last `order` bytes hold, only whole words are returned.
+    """
+    space = text == SPACE
+    fresh = np.concatenate(([True], space[:-1]))
+    places = np.arange(len(text))
+    depth = places - np.maximum.accumulate(np.where(fresh, places, 0))
+    whole = space & ~fresh
+    at = np.flatnonzero(whole | (depth >= order))
+    return at, hash_spans(text, at - depth[at], at) & ~np.uint64(255) | text[at], whole[at], depth[at] >= order
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in slices(batch.column(2), BLOCK_BYTES):
-                block, n = uuid.uuid4().hex, len(offsets) - 1
-                data = LOWER[data]
-                starts, ends, first = word_spans(data, offsets)
-                held_out = batch.column(1).slice(row, n)
-                training = np.repeat(~held_out.to_numpy(zero_copy_only=False), np.diff(first))
-                _, at, number = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-                counts = np.bincount(number[training], minlength=len(at)).astype("<u8")
-                begin, size = starts[at], (ends - starts)[at]
-                part = _part(data, begin, size, parts)
-                order = np.argsort(part, kind="stable")
-                place = np.empty(len(order), dtype="<u4")
-                place[order] = np.arange(len(order))
-                tokens = place[number]
-                edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts))
-                spelled, ends_at = _spell(data, begin[order], size[order])
-                low = _short_contexts(spelled, counts[order])
-                groups = list(zip(edges[:-1], edges[1:]))
-                size_of = [None] * n
-                yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([batch.column(0).slice(row, n), pa.nulls(len(groups) + 1, batch.column(0).type)]),
-                    pa.concat_arrays([held_out, pa.nulls(len(groups) + 1, pa.bool_())]),
-                    pa.array([block] * (n + len(groups) + 1)),
-                    pa.array([*size_of, *(int(part[order[a]]) for a, _ in groups), -1], pa.int32()),
-                    pa.array([*(tokens[a:b].tobytes() for a, b in zip(first[:-1], first[1:])), *[None] * (len(groups) + 1)], pa.binary()),
-                    pa.array([*size_of, *(spelled[ends_at[a]:ends_at[b]].tobytes() for a, b in groups), low[0].tobytes()], pa.binary()),
-                    pa.array([*size_of, *(counts[order[a:b]].tobytes() for a, b in groups), low[1].tobytes()], pa.binary()),
-                ], names=["id", "held_out", "block", "part", "tokens", "words", "counts"])
 
-    return read
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: the first bytes of all, then the second ones and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _part(data: np.ndarray, begin: np.ndarray, size: np.ndarray, parts: int) -> np.ndarray:
-    """Which part of the trie a word belongs to, by its first three bytes."""
-    padded = np.concatenate((data, np.zeros(3, np.uint8))).astype(np.uint64)
-    head = sum(np.where(size > i, padded[begin + i], 0).astype(np.uint64) << np.uint64(8 * i) for i in range(3))
-    return (mix(head + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _spell(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words in a row, each followed by a space, and where each begins (one entry more)."""
-    at = np.concatenate(([0], np.cumsum(size + 1)))
-    word = np.repeat(np.arange(len(size)), size + 1)
-    inner = np.arange(at[-1]) - at[word]
-    padded = np.concatenate((data, np.zeros(1, np.uint8)))
-    return np.where(inner < size[word], padded[np.minimum(begin[word] + inner, len(data))], SPACE).astype(np.uint8), at
+def _dealt(keys: np.ndarray, dealt_by: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place of each different key in the order of their parts, those parts, and where each given key is among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    number = encoded.indices.to_numpy()
+    at = np.empty(len(encoded.dictionary), np.int64)
+    at[number] = np.arange(len(keys))
+    part = (mix(dealt_by[at] + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((keys[at], part))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return at[order], part[order], place[number]
 
 
-def _short_contexts(spelled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of every byte after the two before it (spaces before a word), and after the first two of a word."""
-    if not len(spelled):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    ends = np.flatnonzero(spelled == SPACE)
-    begin = np.concatenate(([0], ends[:-1] + 1))
-    word = np.repeat(np.arange(len(ends)), ends + 1 - begin)
-    inner = np.arange(len(spelled)) - begin[word]
-    keys = _pair(spelled, inner) << 8 | spelled
-    third = inner == 2
-    keys = np.concatenate((keys, keys[third] | WORD_START))
-    unique, number = np.unique(keys, return_inverse=True)
-    weights = np.concatenate((counts[word], counts[word[third]])).astype(np.float64)
-    total = np.bincount(number, weights).astype(np.int64)
-    return unique[total > 0], total[total > 0]
+def _dealt_bytes(text: np.ndarray, sizes: np.ndarray, order: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different last bytes of a block; all longer contexts are with the three bytes they end in."""
+    keys = _last_bytes(text, sizes, order)
+    at, part, place = _dealt(keys, keys >> np.uint64(8) & np.uint64(0xFFFFFF), parts)
+    return keys[at], part, place
 
 
-def _pair(spelled: np.ndarray, inner: np.ndarray) -> np.ndarray:
-    """The two bytes before each byte of a word, as one number."""
-    padded = np.concatenate((np.full(2, SPACE, np.uint8), spelled)).astype(np.int64)
-    before, last = padded[:-2], padded[1:-1]
-    return np.where(inner >= 2, before, SPACE) << 8 | np.where(inner >= 1, last, SPACE)
+def _dealt_words(text: np.ndarray, order: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different words of a block, spelled with a space after each.
+
+    Returns that text, the size and part of each word in it, and where each word
+    of the block is among them. Words that begin with the same `order` bytes are together.
+    """
+    space = text == SPACE
+    ends = np.flatnonzero(space & ~np.concatenate(([True], space[:-1])))
+    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    at, part, place = _dealt(hash_spans(text, starts, ends), hash_spans(text, starts, np.minimum(ends, starts + order)), parts)
+    size = (ends - starts)[at] + 1
+    source = np.arange(size.sum()) + np.repeat(starts[at] - (np.cumsum(size) - size), size)
+    return text[source], size, part, place
+
+
+def _block_contexts(parts: int, order: int):
+    """The different last bytes and words of each block with their training counts, by part."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, held_out, text, sizes = (column[row] for column in batch.columns)
+                text, sizes = np.frombuffer(text.as_buffer(), np.uint8), np.frombuffer(sizes.as_buffer(), "<i8")
+                training = np.repeat(~held_out.values.to_numpy(zero_copy_only=False), sizes)
+                keys, part, place = _dealt_bytes(text, sizes, order, parts)
+                yield _rows(block, LAST_BYTES, part, place[training], lambda a, b: packed(np.diff(keys[a:b], prepend=np.uint64(0))))
+                words, size, part, place = _dealt_words(text, order, parts)
+                learnt = training[1:][(text[1:] == SPACE) & (text[:-1] != SPACE)]
+                begin = np.concatenate(([0], np.cumsum(size)))
+                yield _rows(block, WORD, part, place[learnt], lambda a, b: packed(words[begin[a]:begin[b]]))
+
+    def _rows(block: pa.Scalar, kind: int, part: np.ndarray, learnt: np.ndarray, keys) -> pa.RecordBatch:
+        counts = np.bincount(learnt, minlength=len(part)).astype("<u4")
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+        groups = list(zip(edges[:-1], edges[1:]))
+        return pa.RecordBatch.from_arrays([
+            pa.array([block.as_py()] * len(groups), pa.string()), pa.array([kind] * len(groups), pa.int32()),
+            pa.array(part[edges[:-1]], pa.int32()), pa.array([keys(a, b) for a, b in groups], pa.binary()),
+            pa.array([packed(counts[a:b]) for a, b in groups], pa.binary()),
+        ], names=["block", "kind", "part", "keys", "counts"])
+
+    return read
 
 
 class LowOrders:
-    """Distributions after two bytes, one byte and none, and the counts after the first two bytes of a word."""
+    """Distributions after two bytes, one byte and none."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        at_start = keys >= WORD_START
-        self.start_keys, self.start_counts = keys[at_start] - WORD_START, counts[at_start]
-        keys, counts = keys[~at_start], counts[~at_start]
         contexts, row = np.unique(np.concatenate((keys >> 8, [SPACE << 8 | SPACE])), return_inverse=True)
         pairs = np.zeros((len(contexts), 256))
         pairs[row[:-1], keys & 255] = counts
@@ -186,104 +251,109 @@ class TwoBytes:
 
 
 def escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Mix counts per context with the next shorter context (PPM, escape method C, with exclusion)."""
+    """Mix counts per context with the next shorter context (escape method C, blended)."""
     kinds = (counts > 0).sum(1, keepdims=True)
     total = counts.sum(1, keepdims=True)
-    left = np.where(counts > 0, 0, shorter)
-    rest = left.sum(1, keepdims=True)
-    # With nothing left to escape to, the seen symbols share everything.
-    escape = np.where(rest > 0, kinds, 0)
-    spread = np.divide(left, rest, out=np.zeros_like(left), where=rest > 0)
-    return np.where(total > 0, (counts + escape * spread) / np.maximum(total + escape, 1), shorter)
+    return np.where(total > 0, (counts + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
 
 
-def _low_orders(blocks: DataFrame, ends: int) -> LowOrders:
-    """Sum up the short contexts: at most 2^25 different keys whatever the corpus, in practice some ten thousand."""
+def _low_orders(blocks: DataFrame) -> LowOrders:
+    """Sum up the short contexts: at most 2^24 different keys whatever the corpus, in practice some ten thousand."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = (np.frombuffer(b"".join(c.to_pylist()), np.int64) for c in batch.columns)
+            keys, counts = (np.frombuffer(b"".join(c.to_pylist()), "<i8") for c in batch.columns)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
 
-    rows = blocks.filter("part = -1").select("words", "counts").mapInArrow(unpack, "key bigint, n bigint")
+    rows = blocks.select("keys", "counts").mapInArrow(unpack, "key bigint, n bigint")
     table = rows.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
-    # The end of a text is spelled as an empty word.
-    return LowOrders(np.append(keys, SPACE << 16 | SPACE << 8 | SPACE), np.append(counts, ends))
+    return LowOrders(table["key"].to_numpy(), table["n"].to_numpy())
 
 
-def _score_part(spark: SparkSession, low: LowOrders):
-    shared = spark.sparkContext.broadcast(low)
+def context_counts(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For keys of a context and a last byte: how often both, the context, and how many kinds of bytes after it were seen."""
+    events, number = np.unique(keys, return_inverse=True)
+    n = np.bincount(number, seen, minlength=len(events))
+    context = np.cumsum(np.diff(events >> np.uint64(8), prepend=events[:1] >> np.uint64(8)) != 0)
+    total, kinds = np.bincount(context, n), np.bincount(context, n > 0)
+    return n[number], total[context][number], kinds[context][number]
 
-    def score(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        blobs, counts = table["words"].to_pylist(), [np.frombuffer(c, "<u8") for c in table["counts"].to_pylist()]
-        data = np.frombuffer(b"".join(blobs), np.uint8)
-        ends = np.flatnonzero(data == SPACE)
-        starts = np.concatenate(([0], ends[:-1] + 1))
-        _, at, number = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        seen = np.bincount(number, np.concatenate(counts).astype(np.float64))
-        scores = word_scores(data, starts[at], ends[at], seen, shared.value)
-        cuts = np.cumsum([len(c) for c in counts])[:-1]
-        first = np.arange(len(counts)) == 0
-        return pa.table({
-            "part": table["part"], "block": table["block"],
-            "seen": pa.array([x.tobytes() for x in np.split(seen[number].astype("<u4"), cuts)], pa.binary()),
-            "scores": pa.array([x.tobytes() for x in np.split(scores[number], cuts)], pa.binary()),
-            "known": first * int((seen > 0).sum()), "trained": first * int(seen.sum()),
-        })
 
-    return score
+def blended(counts: tuple[np.ndarray, np.ndarray, np.ndarray], shorter: np.ndarray) -> np.ndarray:
+    """Probability by a context, given that by the next shorter one; a context never seen adds nothing."""
+    n, total, kinds = counts
+    return np.where(total > 0, (n + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
 
 
-def word_scores(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seen: np.ndarray, low: LowOrders) -> np.ndarray:
-    """log10 probability of each of the different words that share a part of the trie.
+def _count_part(spark: SparkSession, low: LowOrders, order: int):
+    """Add up the training counts of a part over all blocks.
 
-    seen has their training counts. All words are followed one byte at a time.
+    Returns probabilities for the last bytes, and the three counts for beginnings of words.
     """
-    spelled, at = _spell(data, starts, ends - starts)
-    inner = np.arange(len(spelled)) - np.repeat(at[:-1], np.diff(at))
-    short = low.two[_pair(spelled, inner), spelled]
-    scores = np.log10(short[at[:-1]])
-    scores += np.log10(short[at[:-1] + 1])
-    node = np.zeros(len(starts), dtype=np.uint64)
-    word = np.arange(len(starts))
-    for depth in range(int(np.diff(at).max(initial=0))):
-        place = at[word] + depth
-        symbol = spelled[place]
-        if depth >= 2:
-            _, of_node = np.unique(node[word], return_inverse=True)
-            _, first, child = np.unique(of_node * 256 + symbol, return_index=True, return_inverse=True)
-            below = np.bincount(child, seen[word])
-            parent = of_node[first]
-            trained = below > 0
-            total = np.bincount(parent, below)
-            kinds = np.bincount(parent, trained, minlength=len(total))
-            excluded = np.bincount(parent, np.where(trained, short[place[first]], 0), minlength=len(total))
-            rest = np.maximum(1 - excluded, 1e-12)
-            mine, n = of_node, below[child]
-            chance = np.where(n > 0, n, kinds[mine] * short[place] / rest[mine]) / np.maximum(total + kinds, 1)[mine]
-            scores[word] += np.log10(np.where(total[mine] > 0, chance, short[place]))
-        node[word] = mix(node[word] * np.uint64(257) + symbol.astype(np.uint64) + np.uint64(1))
-        word = word[np.diff(at)[word] > depth + 1]
-    return scores
-
-
-def _score_documents(documents: pa.Table, words: pa.Table) -> pa.Table:
-    words = words.sort_by("part").combine_chunks()
-    seen = np.frombuffer(b"".join(words["seen"].to_pylist()), "<u4")
-    scores = np.frombuffer(b"".join(words["scores"].to_pylist()), "<f8")
-    logs = np.log10(seen + 0.1)
-    rows = []
-    for tokens in documents["tokens"].to_pylist():
-        at = np.frombuffer(tokens, "<u4")
-        rows.append((len(at), int((seen[at] > 0).sum()), float(logs[at].sum()), float(scores[at].sum())))
-    columns = list(zip(*rows)) or [[], [], [], []]
-    return pa.table({
-        "id": documents["id"], "held_out": documents["held_out"],
-        "n_tokens": pa.array(columns[0], pa.int64()), "n_known": pa.array(columns[1], pa.int64()),
-        "logs": pa.array(columns[2], pa.float64()), "score": pa.array(columns[3], pa.float64()),
-    })
+    shared = spark.sparkContext.broadcast(low)
+
+    def count(table: pa.Table) -> pa.Table:
+        kind = table["kind"][0].as_py()
+        counts = np.concatenate([unpacked(c, "<u4") for c in table["counts"].to_pylist()])
+        known = trained = 0
+        if kind == LAST_BYTES:
+            blobs = [np.cumsum(unpacked(k, "<u8"), dtype=np.uint64) for k in table["keys"].to_pylist()]
+            keys, number = np.unique(np.concatenate(blobs), return_inverse=True)
+            seen = np.bincount(number, counts)
+            found = shared.value.two[(keys >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64), (keys & np.uint64(255)).astype(np.int64)]
+            for length in range(3, order + 1):
+                found = blended(context_counts(keys & np.uint64((1 << 8 * (length + 1)) - 1), seen), found)
+            found = found.astype("<f4")[number]
+            sizes = [len(b) for b in blobs]
+        else:
+            blobs = [unpacked(k, "u1") for k in table["keys"].to_pylist()]
+            text = np.concatenate(blobs)
+            at, keys, whole, _ = _word_beginnings(text, order)
+            word = np.cumsum(text == SPACE) - (text == SPACE)
+            found = np.stack(context_counts(keys, counts[word[at]]), axis=1).astype("<u8")
+            _, first = np.unique(keys[whole], return_index=True)
+            words = found[whole, 0][first]
+            known, trained = int((words > 0).sum()), int(words.sum())
+            sizes = np.diff(np.searchsorted(at, np.cumsum([0, *(len(b) for b in blobs)])))
+        first = np.arange(len(blobs)) == 0
+        return pa.table({
+            "block": table["block"], "kind": table["kind"], "part": table["part"],
+            "found": pa.array([packed(x) for x in np.split(found, np.cumsum(sizes)[:-1])], pa.binary()),
+            "known": first * known, "trained": first * trained,
+        })
+
+    return count
+
+
+def _score_documents(parts: int, order: int):
+    """Add up the probabilities of all bytes of each document of a block."""
+
+    def score(block: pa.Table, counted: pa.Table) -> pa.Table:
+        text, sizes = (np.frombuffer(block[c][0].as_buffer(), t) for c, t in (("text", np.uint8), ("sizes", "<i8")))
+        counted = counted.sort_by([("kind", "ascending"), ("part", "ascending")])
+        kinds = counted["kind"].to_numpy()
+        found = counted["found"].to_pylist()
+        chances = np.concatenate([unpacked(f, "<f4") for f, k in zip(found, kinds) if k == LAST_BYTES])
+        counts = np.concatenate([np.zeros(0, "<u8"), *(unpacked(f, "<u8") for f, k in zip(found, kinds) if k == WORD)]).reshape(-1, 3)
+        chance = chances[_dealt_bytes(text, sizes, order, parts)[2]].astype(np.float64)
+        at, _, whole, longer = _word_beginnings(text, order)
+        # The contexts of a word stand in a row, in the text as among the counts.
+        _, size, _, place = _dealt_words(text, order, parts)
+        contexts = np.maximum(size - order, 1)
+        begin, of_each = (np.cumsum(contexts) - contexts)[place], contexts[place]
+        counts = counts[np.arange(len(at)) + np.repeat(begin - (np.cumsum(of_each) - of_each), of_each)]
+        chance[at[longer]] = blended(tuple(counts[longer].T), chance[at[longer]])
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        of_word, seen = document[at[whole]], counts[whole, 0]
+        return pa.table({
+            "id": block["ids"].combine_chunks().flatten(), "held_out": block["held_out"].combine_chunks().flatten(),
+            "n_tokens": np.bincount(of_word, minlength=len(sizes)).astype(np.int64),
+            "n_known": np.bincount(of_word, seen > 0, minlength=len(sizes)).astype(np.int64),
+            "logs": np.bincount(of_word, np.log10(seen + 0.1), minlength=len(sizes)),
+            "score": np.bincount(document, np.log10(chance), minlength=len(sizes)),
+        })
+
+    return score
 
 
 def held_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

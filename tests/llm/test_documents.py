@@ -169,6 +169,45 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark, sf_dir):
         assert abs(low.two[np.full(256, pair), np.arange(256)].sum() - 1) < 1e-9
 
 
+def ppm_score(training, text, order):
+    """Plain prediction by partial matching: contexts of every length, and words from their beginning."""
+    def steps(text):
+        spelled = "".join(w + " " for w in words(text)) + " "
+        for i, symbol in enumerate(spelled):
+            before = " " * order + spelled[:i]
+            contexts = [before[len(before) - k:] for k in range(order + 1)]
+            begin = spelled[:i].rfind(" ") + 1
+            yield symbol, contexts + ([("word", spelled[begin:i])] if i - begin >= order else [])
+    seen = {}
+    for learnt in training:
+        for symbol, contexts in steps(learnt):
+            for context in contexts:
+                after = seen.setdefault(context, {})
+                after[symbol] = after.get(symbol, 0) + 1
+    score = 0.0
+    for symbol, contexts in steps(text):
+        chance = 1 / 256
+        for context in contexts:
+            after = seen.get(context, {})
+            if after:
+                chance = (after.get(symbol, 0) + len(after) * chance) / (sum(after.values()) + len(after))
+        score += np.log10(chance)
+    return score
+
+
+def test_language_model_reads_across_words_and_escapes_through_every_order(spark):
+    training = ["the gardener paints winter maps", "Every gardener  answers orders on mondays", "winter maps are blue", ""]
+    fluent, shuffled, misspelt = "the gardener paints winter maps", "maps winter the paints gardener", "the gxrdener paints"
+    texts = [*training, fluent, shuffled, misspelt, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    rows = {r.doc_id: r for r in language_model.language_model_scores(docs, "doc_id >= 4", parts=4).collect()}
+    assert rows[4].score > rows[5].score + 1 and rows[4].base_score == pytest.approx(rows[5].base_score)
+    for i, text in enumerate(texts):
+        assert rows[i].score == pytest.approx(ppm_score(training, text, language_model.ORDER), rel=1e-5)
+        assert rows[i].n_tokens == len(words(text)) + 1 and rows[i].train_tokens == 19
+    assert (rows[5].n_known, rows[6].n_known) == (6, 3)
+
+
 def test_quality_on_documents_it_has_not_seen(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text")
     labels = quality.ratings_of(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet")))
