@@ -2,11 +2,12 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern.
 These are the protected entities. Other terms can reveal them: a name that
-stands beside one address again and again and hardly anywhere else says whose
-address it is. How much a term reveals is estimated from the whole corpus as
+stands in the texts with one address again and again and hardly anywhere else
+says whose address it is, also in a text that does not give the address. How much a term reveals is estimated from the whole corpus as
 the pointwise mutual information of term and entity, in proportion to the
 information content of the entity: 1 if the term always and only occurs with
-it, 0 if they are independent. Terms at or above a threshold are removed too.
+it, 0 if they are independent. Terms at or above a threshold are removed too,
+wherever they occur.
 
 Everything runs as DataFrame expressions.
 """
@@ -28,8 +29,8 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 
-CONTEXT_CHARACTERS = 60
-TERM_PATTERN = r"\p{L}{3,}"
+LETTER = r"[\p{L}\p{M}\p{N}_]"
+TERM_PATTERN = LETTER + "{2,}"
 SPAN = "array<struct<start:int,`order`:int,`end`:int,kind:string,value:string>>"
 
 
@@ -91,71 +92,99 @@ def personal_data(docs: DataFrame, disclosure: float = 0.8, id_column: str = "do
     replaced by its kind in brackets and revealing terms left out; it is null
     where there is nothing to remove. Null texts count as empty.
 
-    A term must stand near the entity in contexts that have little else in
-    common, so copies of one passage are no evidence.
+    Terms are words of two or more letters and digits outside the personal data.
+    A term must occur with the entity in texts that differ in more than a phrase
+    around it, so copies of one text are no evidence.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     rows = saved(
-        texts.withColumn("base", pattern_spans(F.col("text")))
-        .select("id", "base", F.when(F.size("base") > 0, F.col("text")).alias("text"),
-                F.monotonically_increasing_id().alias("row")),
+        texts.withColumn("base", pattern_spans(F.col("text"))).withColumn("row", F.monotonically_increasing_id()),
         "personal-data",
     )
-    entities = rows.filter("text is not null").select("row", "text", F.explode("base").alias("span")).select(
-        "row", "text", "span", F.lower("span.value").alias("entity")
-    )
-    revealing = saved(_revealing_terms(texts, entities, disclosure), "revealing-terms")
+    words = rows.select("row", _terms().alias("words"))
+    revealing = saved(_revealing_terms(rows, words, disclosure), "revealing-terms")
     found = (
-        entities.select("row", "entity").distinct().join(revealing, "entity")
+        words.select("row", F.explode("words").alias("term")).join(revealing, "term")
         .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
     )
-    with_terms = (
-        rows.join(found, "row")
-        .select("row", matches(F.col("text"), F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "terms", F.lit(r")(?!\p{L})")),
-                               len(KINDS), TERM).alias("more"))
-    )
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN))))
-    complete = rows.join(with_terms, "row", "left").withColumn("spans", spans)
-    return complete.select(F.col("id").alias(id_column), "base", "spans", _sanitised().alias("sanitised"))
-
-
-def _revealing_terms(texts: DataFrame, entities: DataFrame, disclosure: float) -> DataFrame:
-    """Pairs of entity and term where the term gives the entity away."""
-    start, end = F.col("span.start"), F.col("span.end")
-    first = F.greatest(start - CONTEXT_CHARACTERS, F.lit(0))
-    context = F.concat_ws(" ", F.substr("text", first + 1, start - first), F.substr("text", end + 1, F.lit(CONTEXT_CHARACTERS)))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(context), F.lit(TERM_PATTERN), F.lit(0)))
-    near = entities.select("row", "entity", words.alias("words")).select(
-        "*", F.xxhash64("words").alias("context"), F.explode("words").alias("term")
+    pattern = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), "terms", F.lit(rf")(?!{LETTER})"))
+    more = F.when(F.col("terms").isNotNull(), matches(_masked(), pattern, len(KINDS), TERM)).otherwise(F.array().cast(SPAN))
+    complete = rows.join(found, "row", "left").withColumn("spans", F.array_sort(F.concat("base", more)))
+    return complete.select(F.col("id").alias(id_column), "base", "spans",
+                           F.when(F.size("spans") > 0, _sanitised()).alias("sanitised"))
+
+
+def _masked() -> Column:
+    """The text with spaces in place of its personal data, as long as before."""
+    text = F.col("text")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def add(done: Column, span: Column) -> Column:
+        kept = F.substr(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(done["at"], span["start"]), F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], kept, blank).alias("text"))
+
+    masked = F.aggregate("base", start, add, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
+    return F.when(F.size("base") > 0, masked).otherwise(text)
+
+
+def _terms() -> Column:
+    """The different terms of a text in the order of their first places."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(_masked()), F.lit(TERM_PATTERN), F.lit(0)))
+
+
+def _revealing_terms(rows: DataFrame, words: DataFrame, disclosure: float) -> DataFrame:
+    """Terms that give an entity away."""
+    entities = rows.filter(F.size("base") > 0).select(
+        "row", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")
     )
-    # Of all contexts the two with the extreme hashes must be mostly different.
-    common = F.size(F.array_intersect("one", "other"))
-    together = near.groupBy("entity", "term").agg(
-        F.count_distinct("row").alias("both"),
-        F.min_by("words", "context").alias("one"), F.max_by("words", "context").alias("other"),
-    ).filter(2 * common < F.least(F.size("one"), F.size("other"))).select("entity", "term", "both")
+    # What occurs in a single text has no second one as evidence.
+    of_entity = saved(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).filter("with_entity > 1"), "entities")
+    if of_entity.isEmpty():
+        return of_entity.select(F.col("entity").alias("term"))
+    repeated = saved(entities.join(of_entity.select("entity"), "entity").join(words, "row"), "entity-texts")
+    together = repeated.select("row", "entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("both"), F.min("row").alias("first")
+    ).filter("both > 1")
     candidates = saved(together, "term-candidates")
-    documents = texts.count()
-    if candidates.isEmpty():
-        return candidates.select("entity", "term")
-    of_entity = entities.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    # Few words are candidates. While these are small enough to broadcast, Spark drops the
-    # others before the shuffle; beyond that, one row per word and task is moved.
-    all_words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), F.lit(0))))
+    # While the candidates are small enough to broadcast, Spark drops all other words before the shuffle.
     of_term = (
-        texts.select(all_words.alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-        .join(candidates.select("term"), "term", "left_semi")
+        words.select(F.explode("words").alias("term")).join(candidates.select("term").distinct(), "term", "left_semi")
+        .groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     )
-    total = F.log(F.lit(float(documents)))
+    total = F.log(F.lit(float(rows.count())))
     information = total - F.log("with_entity")
     mutual = F.log("both") + total - F.log("with_entity") - F.log("with_term")
-    return (
+    telling = saved(
         candidates.join(of_entity, "entity").join(of_term, "term")
         .filter((information > 0) & (mutual >= F.lit(disclosure) * information))
-        .select("entity", "term")
+        .select("entity", "term", "first"),
+        "telling-terms",
+    )
+    # Copies of one text are all like the first; if any text is not, there are two independent ones.
+    firsts = telling.join(repeated.select("entity", F.col("row").alias("first"), F.col("words").alias("known")), ["entity", "first"])
+    others = repeated.select("row", "entity", "words", F.explode("words").alias("term"))
+    return (
+        others.join(firsts, ["entity", "term"]).filter(F.col("row") != F.col("first"))
+        .filter(_differs()).select("term").distinct()
     )
 
 
+def _differs() -> Column:
+    """Whether a text says mostly other things than a known one, apart from the phrase around the term that both share.
+
+    A tenth of its words must be new, so a changed word or two at the end of a copy do not count.
+    """
+    at = F.array_position("words", F.col("term")).cast("int")
+    new = F.transform("words", lambda word: ~F.array_contains("known", word))
+    before = F.array_position(F.reverse(F.slice(new, F.lit(1), at)), F.lit(True)).cast("int")
+    after = F.array_position(F.slice(new, at, F.size("words")), F.lit(True)).cast("int")
+    # From the nearest new word on, each side is outside the phrase.
+    outside = F.when(before > 0, at - before + 1).otherwise(0) + F.when(after > 0, F.size("words") - at - after + 2).otherwise(0)
+    fresh = F.size(F.array_except("words", "known"))
+    return (2 * fresh > outside) & (10 * fresh >= F.size("words"))
+
+
 def _sanitised() -> Column:
     """The text with each span replaced; of overlapping spans the first stands for all."""
     text = F.col("text")

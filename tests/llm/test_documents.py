@@ -150,6 +150,35 @@ def test_personal_data_spans_and_revealing_term(spark):
     assert all(found[i].list == "" for i in (2, 3, *range(7, len(texts))))
 
 
+def revealed(spark, texts):
+    """The terms removed from each text, among others that share no word with them."""
+    texts = [*texts, *(f"filler{i} about{i} nothing{i}" for i in range(60))]
+    rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    return [{s.value for s in r.spans if s.kind == "term"} for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_revealing_terms_are_removed_where_the_entity_is_missing(spark):
+    found = revealed(spark, ["zelda answers zq@a.org promptly", "orders go to zq@a.org where zelda sits",
+                             "winter maps: ask zelda, zq@a.org", "Zelda was seen at noon"])
+    assert all(f & {"zelda", "Zelda"} for f in found[:4]) and not any(found[4:])
+
+
+def test_a_constant_signature_and_many_copies_leave_the_evidence(spark):
+    signature = "zelda head gardener greenhouse limited elm street zq@a.org"
+    found = revealed(spark, [f"{body} {signature}" for body in ("blue paint dries slowly outside", "winter maps cost nothing today")])
+    assert all("zelda" in f for f in found[:2])
+    letter = "dear customer number{} please note that our shop closes early this week regards yorick yo@b.org"
+    copies = [letter.format(i) for i in range(8)]
+    assert not any(revealed(spark, copies))
+    assert all("yorick" in f for f in revealed(spark, [*copies, "lunch with yorick was moved, tell yo@b.org about it"])[:9])
+
+
+def test_distant_short_and_numbered_terms_reveal(spark):
+    far = [" ".join(f"{word}{i}" for i in range(40)) for word in ("maple", "birch", "cedar")]
+    found = revealed(spark, [f"Bo k4711 {text} bo@c.org" for text in far])
+    assert all({"Bo", "k4711"} <= f for f in found[:3])
+
+
 def test_licence_notices(spark):
     mit = next(t for _, t in LICENSE_TEMPLATES if t.startswith("Permission is hereby"))
     texts = ["é Released under the MIT License. x", None, "", "the mit licence", mit.replace("rights to use, ", "rights to "),
