@@ -42,3 +42,15 @@ def test_long_dialogues_come_in_parts(spark):
     turns = spark.range(1000).selectExpr("1 as conv_id", "id as turn", "if(id % 2 = 0, 'a', 'b') as role", "'x' as text")
     rows = rotated_dialogues(turns, turns_per_part=50).collect()
     assert len(rows) == 40 and all(r.turns == 50 for r in rows)
+
+
+def test_parts_follow_the_rank_and_begin_with_what_was_said(spark):
+    turns = [(1, 100 * i, "ab"[i % 2], f"turn{i}.") for i in range(1, 30)] + [(1, 0, "system", "be kind")]
+    turns += [(2, 1_700_000_000 + 100 * i, "ab"[i % 2], "x") for i in range(10)]
+    table = spark.createDataFrame(turns, "conv_id int, turn long, role string, text string").repartition(4)
+    rows = {(r.conv_id, r.perspective, r.part): r for r in rotated_dialogues(table, turns_per_part=10, repeated_turns=3).collect()}
+    assert len(rows) == 2 * 3 + 2 and all(r.turns == 10 for r in rows.values())
+    later = rows[1, "a", 2]
+    said = [line for line in later.dialogue.replace("<|end|>", "").split("\n") if line and not line.startswith("<|")]
+    assert said == ["be kind", *(f"turn{i}." if i % 2 == 0 else f"b: turn{i}." for i in range(17, 30))]
+    assert [later.dialogue[s.start:s.end] for s in later.learnt] == [f"turn{i}.<|end|>\n" for i in range(20, 30, 2)]
