@@ -1,4 +1,9 @@
-"""Wording of common licence notices, by SPDX identifier."""
+"""Wording of common licence notices, by SPDX identifier.
+
+Short notices stand here, whole licences in the folder license_texts.
+"""
+
+from pathlib import Path
 
 LICENSE_TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
@@ -35,4 +40,50 @@ the MPL was not distributed with this file, You can obtain one at http://mozilla
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""),
+    ("0BSD", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""),
+    ("AGPL-3.0-only", """GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"""),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at"""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely"""),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+]
+
+#: The GNU licences by name, with their versions.
+GNU = [("GPL", "General", "2", "2.0"), ("LGPL", "Lesser General", "2.1", "2.1"), ("LGPL", "Lesser General", "3", "3.0"),
+       ("AGPL", "Affero General", "3", "3.0")]
+for short, name, version, full in GNU:
+    LICENSE_TEMPLATES += [
+        (f"{short}-{full}-only", f"This work is licensed under the GNU {name} Public License, version {version}."),
+        (f"{short}-{full}-only", f"""This program is free software; you can redistribute it and/or modify it under the terms
+of the GNU {name} Public License version {version} as published by the Free Software Foundation."""),
+    ]
+    if short != "GPL":
+        LICENSE_TEMPLATES.append((f"{short}-{full}-or-later", f"""This program is free software: you can redistribute it
+and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either
+version {version} of the License, or (at your option) any later version."""))
+
+for rights, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for version, area in (("3.0", "Unported"), ("4.0", "International")):
+        notices = [(f"CC-{rights}-{version}", f"This work is licensed under a Creative Commons {name} {version} {area} License."),
+                   (f"CC-{rights}-{version}", f"Licensed under CC {rights} {version}.")]
+        LICENSE_TEMPLATES += [notice for notice in notices if notice not in LICENSE_TEMPLATES]
+
+LICENSE_TEMPLATES += [
+    (path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
 ]

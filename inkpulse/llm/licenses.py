@@ -6,7 +6,8 @@ are treated alike, so a shared passage of five words has a fingerprint in
 common. An inverted index of the templates turns common fingerprints into
 candidates: a template and where in the document it would begin. There it is
 aligned with the document word by word, within a band that allows for words
-added, left out or changed.
+added, left out or changed. Words that tell related licences apart, such as
+version numbers and "Lesser", must agree.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from inkpulse.llm.words import LOWER, hash_spans, shingle_hashes, slices, word_s
 
 RUN_WORDS = 3
 WINDOW = 3
+#: A notice has these as often as its template, or it is that of a related licence.
+TELLING = ("lesser", "affero", "sharealike", "noncommercial", "noderivatives", "noderivs", "neither", "sa", "nc", "nd")
+NAMES = ("mit", "apache", "gnu", "mozilla", "boost", "eclipse", "bsd", "cc", "cc0", "by", "commons")
+#: In templates of up to so many words every number is a version or a part of the name; it must be found, as NAMES must.
+SHORT_WORDS = 60
 
 _WORD = np.zeros(256, dtype=bool)
 _WORD[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1), *range(128, 256)]] = True
@@ -65,11 +71,16 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.words = []
+        self.words, self.required = [], []
+        telling = " ".join(TELLING).encode()
+        self.telling = _words(np.frombuffer(telling, np.uint8), np.array([0, len(telling)]))[0]
         hashes, template, place = [], [], []
         for i, (_, text) in enumerate(templates):
             data = np.frombuffer(text.encode(), np.uint8)
-            words, _, _, first = _words(data, np.array([0, len(data)]))
+            words, starts, ends, first = _words(data, np.array([0, len(data)]))
+            spelled = [data[a:b].tobytes().decode().lower() for a, b in zip(starts, ends)]
+            telling = np.array([word.isdigit() or word in NAMES for word in spelled], bool)
+            self.required.append(words[telling] if len(words) <= SHORT_WORDS else words[:0])
             self.words.append(words)
             found, _, at = fingerprints(words, first)
             hashes.append(found), template.append(np.full(len(at), i)), place.append(at)
@@ -93,30 +104,43 @@ class TemplateIndex:
     def band(self, template: int) -> int:
         return 2 + len(self.words[template]) // 10
 
-    def align(self, words: np.ndarray, template: int, begin: int) -> Match | None:
-        """Best banded alignment of the whole template from word `begin` on."""
+    def agrees(self, words: np.ndarray, match: Match) -> bool:
+        """Whether the matched words have the numbers, names and telling words of the template."""
+        found, wanted = words[match.first:match.last + 1], self.words[match.template]
+        more = (found[:, None] == self.telling).sum(0) > (wanted[:, None] == self.telling).sum(0)
+        fewer = (found[:, None] == self.telling).sum(0) < (wanted[:, None] == self.telling).sum(0)
+        short = len(wanted) <= 2 * SHORT_WORDS
+        return bool(np.isin(self.required[match.template], found).all() and not more.any() and not (short and fewer.any()))
+
+    def align(self, words: np.ndarray, template: int, begin: int, least: float = 0.0) -> Match | None:
+        """Best banded alignment of the whole template from word `begin` on, if it can cover the share `least`."""
         wanted, band = self.words[template], self.band(template)
         if begin >= 0 and np.array_equal(words[begin:begin + len(wanted)], wanted):
             return Match(template, 1.0, begin, begin + len(wanted) - 1)
-        # best[j]: most common words, first and last common word, up to word begin - band + i + j.
         width = 2 * band + 2
-        best = [(0, -1, -1)] * width
-        for i, word in enumerate(wanted.tolist()):
-            row: list[tuple[int, int, int]] = []
-            for j in range(width):
-                at = begin - band + i + j
-                choices = [best[j]]
-                if j + 1 < width:
-                    choices.append(best[j + 1])
-                if row:
-                    choices.append(row[-1])
-                if 0 <= at < len(words) and words[at] == word:
-                    common, start, _ = best[j]
-                    choices.append((common + 1, at if start < 0 else start, at))
-                row.append(max(choices, key=lambda c: (c[0], c[1] - c[2])))
-            best = row
-        common, start, end = max(best, key=lambda c: (c[0], c[1] - c[2]))
-        return Match(template, common / len(wanted), start, end) if common else None
+        origin = begin - band
+        near = words[max(origin, 0):max(origin + len(wanted) + width, 0)]
+        if np.isin(wanted, near).sum() < least * len(wanted) or len(near) < least * len(wanted):
+            return None
+        # Each entry is one number: most common words, then the shortest stretch, then its first word.
+        # best[j] is for texts up to word origin + i + j; places count from the origin.
+        bits, mask = 20, (1 << 20) - 1
+        padded = np.zeros(len(wanted) + width, np.uint64)
+        inside = np.zeros(len(padded), bool)
+        padded[max(-origin, 0):max(-origin, 0) + len(near)] = near
+        inside[max(-origin, 0):max(-origin, 0) + len(near)] = True
+        best = np.full(width, mask << bits, np.int64)
+        for i, word in enumerate(wanted):
+            row = best.copy()
+            row[:-1] = np.maximum(row[:-1], best[1:])
+            j = np.flatnonzero((padded[i:i + width] == word) & inside[i:i + width])
+            common, at = best[j] >> 2 * bits, i + j
+            start = np.where(common > 0, best[j] & mask, at)
+            row[j] = np.maximum(row[j], (common + 1 << 2 * bits) | (mask - (at - start) << bits) | start)
+            best = np.maximum.accumulate(row)
+        common, start = int(best[-1]) >> 2 * bits, int(best[-1]) & mask
+        end = start + mask - (int(best[-1]) >> bits & mask)
+        return Match(template, common / len(wanted), origin + start, origin + end) if common else None
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least_coverage: float = 0.8,
@@ -138,8 +162,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
                 words, starts, ends, first = _words(data, offsets)
                 matches: dict[int, list[Match]] = {}
                 for text, template, begin in index.value.candidates(words, first):
-                    match = index.value.align(words[first[text]:first[text + 1]], template, begin)
-                    if match and match.coverage >= least_coverage:
+                    match = index.value.align(words[first[text]:first[text + 1]], template, begin, least_coverage)
+                    if match and match.coverage >= least_coverage and index.value.agrees(words[first[text]:first[text + 1]], match):
                         matches.setdefault(text, []).append(match)
                 for text, of_text in matches.items():
                     for match in _without_overlaps(of_text, index.value):

@@ -188,6 +188,19 @@ def test_licence_notices(spark):
     assert next(texts[0][r.start:r.end] for r in found if r.doc_id == 0) == "Released under the MIT License"
 
 
+def test_related_licences_are_told_apart(spark):
+    of = {name: text for name, text in LICENSE_TEMPLATES}
+    line = "This work is licensed under the GNU {} Public License, version {}."
+    bsd = next(t for n, t in LICENSE_TEMPLATES if n == "BSD-3-Clause" and "Neither" in t)
+    wanted = [("LGPL-3.0-only", line.format("Lesser General", 3)), ("GPL-2.0-only", line.format("General", 2)),
+              ("AGPL-3.0-only", line.format("Affero General", 3)), ("BSD-3-Clause", bsd), ("BSD-2-Clause", bsd[:bsd.index("Neither")]),
+              ("GPL-2.0-only", of["GPL-2.0-only"].replace("Everyone is permitted", "All are permitted")),
+              ("CC0-1.0", of["CC0-1.0"]), (None, line.format("General", 7))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wanted)], "doc_id int, text string")
+    found = {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(wanted) if name}
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark, sf_dir):
     rows = language_model.held_out_scores(spark, sf_dir).filter("held_out").collect()
     assert all(zlib.crc32(str(r.doc_id).encode()) % 10 == 0 for r in rows)
