@@ -103,9 +103,11 @@ def personal_data(docs: DataFrame, disclosure: float = 0.8, id_column: str = "do
     )
     words = rows.select("row", _terms().alias("words"))
     revealing = saved(_revealing_terms(rows, words, disclosure), "revealing-terms")
-    found = (
+    # Saved tables have a known size: Spark broadcasts small ones and leaves the texts where they are.
+    found = saved(
         words.select("row", F.explode("words").alias("term")).join(revealing, "term")
-        .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
+        .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("terms")),
+        "terms-of-texts",
     )
     pattern = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), "terms", F.lit(rf")(?!{LETTER})"))
     more = F.when(F.col("terms").isNotNull(), matches(_masked(), pattern, len(KINDS), TERM)).otherwise(F.array().cast(SPAN))
@@ -135,22 +137,24 @@ def _terms() -> Column:
 
 def _revealing_terms(rows: DataFrame, words: DataFrame, disclosure: float) -> DataFrame:
     """Terms that give an entity away."""
-    entities = rows.filter(F.size("base") > 0).select(
-        "row", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")
+    with_words = rows.filter(F.size("base") > 0).select("row", "base", _terms().alias("words"))
+    entities = with_words.select(
+        "row", "words", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")
     )
     # What occurs in a single text has no second one as evidence.
     of_entity = saved(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).filter("with_entity > 1"), "entities")
     if of_entity.isEmpty():
         return of_entity.select(F.col("entity").alias("term"))
-    repeated = saved(entities.join(of_entity.select("entity"), "entity").join(words, "row"), "entity-texts")
+    repeated = saved(entities.join(of_entity.select("entity"), "entity"), "entity-texts")
     together = repeated.select("row", "entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("both"), F.min("row").alias("first")
     ).filter("both > 1")
     candidates = saved(together, "term-candidates")
-    # While the candidates are small enough to broadcast, Spark drops all other words before the shuffle.
+    # While the candidates are small enough to broadcast, Spark drops all other words before the
+    # shuffle; beyond that, one row per word and task is moved.
     of_term = (
-        words.select(F.explode("words").alias("term")).join(candidates.select("term").distinct(), "term", "left_semi")
-        .groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+        words.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+        .join(candidates.select("term"), "term", "left_semi")
     )
     total = F.log(F.lit(float(rows.count())))
     information = total - F.log("with_entity")
@@ -162,7 +166,10 @@ def _revealing_terms(rows: DataFrame, words: DataFrame, disclosure: float) -> Da
         "telling-terms",
     )
     # Copies of one text are all like the first; if any text is not, there are two independent ones.
-    firsts = telling.join(repeated.select("entity", F.col("row").alias("first"), F.col("words").alias("known")), ["entity", "first"])
+    firsts = saved(
+        repeated.select("entity", F.col("row").alias("first"), F.col("words").alias("known")).join(telling, ["entity", "first"]),
+        "first-texts",
+    )
     others = repeated.select("row", "entity", "words", F.explode("words").alias("term"))
     return (
         others.join(firsts, ["entity", "term"]).filter(F.col("row") != F.col("first"))
