@@ -109,26 +109,30 @@ def normalize_documents(df: DataFrame) -> DataFrame:
 def extended_json_schema(schema: T.StructType, object_ids: set[str]) -> T.StructType:
     """The Extended JSON form of a document schema, for reading an export.
 
-    Top-level text fields named in object_ids are ``{"$oid": text}`` wrappers and
-    every timestamp, at any depth, is a ``{"$date": text}`` wrapper.
+    Text fields whose path is in object_ids, such as ``author.id`` or, for the
+    elements of an array, ``edits.by``, are ``{"$oid": text}`` wrappers. Every
+    timestamp is a ``{"$date": ...}`` wrapper, whose value may be ISO-8601 text
+    or ``{"$numberLong": text}``; both are read as text.
     """
 
-    def convert(dtype: T.DataType) -> T.DataType:
+    def wrapped(name: str) -> T.StructType:
+        return T.StructType([T.StructField(name, T.StringType())])
+
+    def convert(dtype: T.DataType, path: str) -> T.DataType:
+        if path in object_ids:
+            return wrapped("$oid") if not isinstance(dtype, T.ArrayType) else T.ArrayType(wrapped("$oid"))
         if isinstance(dtype, _TIMESTAMPS):
-            return T.StructType([T.StructField("$date", T.StringType())])
+            return wrapped("$date")
         if isinstance(dtype, T.StructType):
-            return T.StructType([T.StructField(f.name, convert(f.dataType)) for f in dtype.fields])
+            return fields(dtype, f"{path}.")
         if isinstance(dtype, T.ArrayType):
-            return T.ArrayType(convert(dtype.elementType))
+            return T.ArrayType(convert(dtype.elementType, path))
         return dtype
 
-    fields = []
-    for f in schema.fields:
-        if f.name in object_ids:
-            fields.append(T.StructField(f.name, T.StructType([T.StructField("$oid", T.StringType())])))
-        else:
-            fields.append(T.StructField(f.name, convert(f.dataType)))
-    return T.StructType(fields)
+    def fields(struct: T.StructType, prefix: str) -> T.StructType:
+        return T.StructType([T.StructField(f.name, convert(f.dataType, prefix + f.name)) for f in struct.fields])
+
+    return fields(schema, "")
 
 
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:

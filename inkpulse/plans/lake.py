@@ -1,10 +1,9 @@
 """Jobs that land full snapshots of the operational tables in the JSON lake and
 read them back.
 
-Every snapshot is a full refresh: written complete into a hidden staging folder
-and then moved into place, so readers see either the previous snapshot or the
-new one, and a rerun after a stop produces the same lake. Tables land
-independently; there is no cross-table consistency to keep.
+Every snapshot is a full refresh: written complete into a folder of its own and
+then published by a version record, so readers see either the previous snapshot
+or the new one, and a rerun after a stop produces the same lake.
 """
 
 from __future__ import annotations
@@ -17,21 +16,31 @@ from pyspark.sql import types as T
 from inkpulse.operators.lakeops import merge_changes
 from inkpulse.operators.normalize import normalize_documents, normalize_timestamps
 from inkpulse.schemas import ACCOUNTS, LAKE_LAYOUT
-from inkpulse.session import lake_root, run_id, use_utc
+from inkpulse.session import lake_root, use_utc
 from inkpulse.sources.ingest import read_in_ranges
-from inkpulse.sources.lake import Landed, read_snapshot, refresh_snapshot
-from inkpulse.sources.tables import read_table
+from inkpulse.sources.lake import Landed, publish, read_snapshot, refresh_snapshot, write_snapshot
+from inkpulse.sources.tables import BlogTables, read_table
+from inkpulse.sources.versions import LakeVersion, current_version
 
 # Columns of the accounts table that may reach the lake; credentials never do.
 PUBLIC_ACCOUNT_COLUMNS = ("id", "email", "username", "is_verified", "created_at", "last_login_at")
 
 
-def _landed_rows(spark: SparkSession, landed: list[tuple[str, Landed]]) -> DataFrame:
+# Upstream name of the table that each lake folder holds.
+TABLE_OF_FOLDER = {folder: table for table, (folder, _) in LAKE_LAYOUT.items()}
+
+
+def _landed_rows(spark: SparkSession, landed: list[Landed]) -> DataFrame:
     return spark.createDataFrame(
-        [(table, item.rows) for table, item in landed], "table STRING, rows BIGINT"
+        [(TABLE_OF_FOLDER[item.folder], item.rows) for item in landed], "table STRING, rows BIGINT"
     )
 
 
+def write_table(spark: SparkSession, df: DataFrame, table: str, root: str, **options) -> Landed:
+    """Write one upstream table's data to its lake folder without publishing it yet."""
+    return write_snapshot(spark, df, root, LAKE_LAYOUT[table][0], **options)
+
+
 def land(spark: SparkSession, df: DataFrame, table: str, root: str,
          run: str | None = None, exact: bool = False) -> Landed:
     """Full refresh of one upstream table's lake folder; exact keeps microseconds."""
@@ -39,40 +48,36 @@ def land(spark: SparkSession, df: DataFrame, table: str, root: str,
     return refresh_snapshot(spark, df, root, folder, run, exact)
 
 
-def land_users_sessions(spark: SparkSession, tables_dir: str, root: str,
-                        account_columns: tuple[str, ...] | None = None,
-                        run: str | None = None) -> list[tuple[str, Landed]]:
+def write_users_sessions(spark: SparkSession, tables_dir: str, root: str,
+                         account_columns: tuple[str, ...] | None = None) -> list[Landed]:
     accounts = read_table(spark, tables_dir, "accounts")
     if account_columns is not None:
         accounts = accounts.select(*account_columns)
-    sessions = read_table(spark, tables_dir, "sessions")
-    run = run or run_id()
-    return [
-        ("users", land(spark, accounts, "users", root, run)),
-        ("sessions", land(spark, sessions, "sessions", root, run)),
-    ]
-
-
-def land_articles_comments(spark: SparkSession, tables_dir: str, root: str,
-                           run: str | None = None) -> list[tuple[str, Landed]]:
-    articles = normalize_documents(read_table(spark, tables_dir, "articles"))
-    comments = normalize_documents(read_table(spark, tables_dir, "comments"))
-    run = run or run_id()
-    return [
-        ("articles", land(spark, articles, "articles", root, run)),
-        ("comments", land(spark, comments, "comments", root, run)),
-    ]
-
-
-def land_events_devices(spark: SparkSession, tables_dir: str, root: str, ranges: int = 8,
-                        run: str | None = None) -> list[tuple[str, Landed]]:
+    return [write_table(spark, accounts, "users", root),
+            write_table(spark, read_table(spark, tables_dir, "sessions"), "sessions", root)]
+
+
+def write_articles_comments(spark: SparkSession, tables_dir: str, root: str) -> list[Landed]:
+    return [write_table(spark, normalize_documents(read_table(spark, tables_dir, name)), name, root)
+            for name in ("articles", "comments")]
+
+
+def write_events_devices(spark: SparkSession, tables_dir: str, root: str, ranges: int = 8) -> list[Landed]:
     events = read_in_ranges(read_table(spark, tables_dir, "events"), "event_id", ranges)
-    devices = read_table(spark, tables_dir, "devices")
-    run = run or run_id()
-    return [
-        ("events", land(spark, events, "events", root, run)),
-        ("devices", land(spark, devices, "devices", root, run)),
-    ]
+    return [write_table(spark, events, "events", root),
+            write_table(spark, read_table(spark, tables_dir, "devices"), "devices", root)]
+
+
+def land_articles_comments(spark: SparkSession, tables_dir: str, root: str) -> list[Landed]:
+    landed = write_articles_comments(spark, tables_dir, root)
+    publish(spark, root, landed)
+    return landed
+
+
+def land_events_devices(spark: SparkSession, tables_dir: str, root: str, ranges: int = 8) -> list[Landed]:
+    landed = write_events_devices(spark, tables_dir, root, ranges)
+    publish(spark, root, landed)
+    return landed
 
 
 def snapshot_users_sessions(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -80,7 +85,9 @@ def snapshot_users_sessions(spark: SparkSession, tables_dir: str, root: str | No
     """Land users/users and users/sessions; one row per table with lines written."""
     spark = use_utc(spark)
     root = root or lake_root(spark)
-    return _landed_rows(spark, land_users_sessions(spark, tables_dir, root, account_columns))
+    landed = write_users_sessions(spark, tables_dir, root, account_columns)
+    publish(spark, root, landed)
+    return _landed_rows(spark, landed)
 
 
 def snapshot_articles_comments(spark: SparkSession, tables_dir: str,
@@ -102,24 +109,42 @@ def snapshot_events_devices(spark: SparkSession, tables_dir: str, root: str | No
 def lake_refresh_all(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Refresh all six snapshots; one row per table with its folder and lines written.
 
-    The three source systems are snapshotted concurrently (their Spark jobs
-    share the cluster). Each folder is published only when complete, so
-    restarting after a stop leaves every folder with exactly one whole
-    snapshot.
+    The three source systems are read concurrently (their Spark jobs share the
+    cluster), and all tables are published together once the last is written.
+    Restarting after a stop leaves every table with exactly one whole snapshot.
     """
     spark = use_utc(spark)
-    root = root or lake_root(spark)
-    run = run_id()
-    jobs = (land_users_sessions, land_articles_comments, land_events_devices)
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(job, spark, tables_dir, root, run=run) for job in jobs]
-        landed = [item for future in futures for item in future.result()]
+    landed = refresh_lake(spark, tables_dir, root or lake_root(spark))
     return spark.createDataFrame(
-        [(table, LAKE_LAYOUT[table][0], item.rows) for table, item in landed],
+        [(TABLE_OF_FOLDER[item.folder], item.folder, item.rows) for item in landed],
         "table STRING, path STRING, rows BIGINT",
     )
 
 
+def refresh_lake(spark: SparkSession, tables_dir: str, root: str, keep_replaced: bool = False) -> list[Landed]:
+    jobs = (write_users_sessions, write_articles_comments, write_events_devices)
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job, spark, tables_dir, root) for job in jobs]
+        landed = [item for future in futures for item in future.result()]
+    publish(spark, root, landed, keep_replaced=keep_replaced)
+    return landed
+
+
+def lake_tables(spark: SparkSession, root: str, version: LakeVersion | None = None) -> BlogTables:
+    """All six tables of one version, by default of the current one.
+
+    The version is looked up once, so the tables belong together whatever is
+    published meanwhile.
+    """
+    version = version or current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no snapshots under {root}")
+    return BlogTables(**{
+        "accounts" if table == "users" else table: read_snapshot(spark, root, folder, schema, version)
+        for table, (folder, schema) in LAKE_LAYOUT.items()
+    })
+
+
 def scan_lake_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A landed table read back with its declared schema."""
     folder, schema = LAKE_LAYOUT[table]

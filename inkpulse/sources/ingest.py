@@ -59,6 +59,36 @@ def read_in_ranges(df: DataFrame, column: str, parts: int) -> DataFrame:
     return out
 
 
+def key_cuts(df: DataFrame, column: str, parts: int, sample_rows: int = 100_000) -> list:
+    """Keys that cut a table into up to `parts` ranges of about equal size, for keys of any type.
+
+    They are quantiles of a random sample of `sample_rows` keys (of all keys in
+    a smaller table), so gaps between keys do not matter. Text is ordered by
+    code point. Keys with quotes or backslashes are not chosen, so that every
+    SQL dialect reads the predicates alike.
+    """
+    keys = df.select(F.col(column).alias("key")).filter(F.col("key").isNotNull())
+    rows = keys.count()
+    if rows > sample_rows:
+        keys = keys.sample(sample_rows / rows, seed=17)
+    ordered = sorted(row["key"] for row in keys.collect())
+    cuts = [ordered[i * len(ordered) // parts] for i in range(1, parts)] if ordered else []
+    return sorted({c for c in cuts if c > ordered[0] and not ("'" in str(c) or "\\" in str(c))})
+
+
+def cut_predicates(column: str, cuts: list) -> list[str]:
+    """SQL predicates for the ranges between cuts; each row, nulls included, matches exactly one.
+
+    Every range also excludes the ones before it, so this holds even in a
+    database that orders text in another way than the cuts.
+    """
+    quoted = [f"'{c}'" if isinstance(c, str) else str(c) for c in cuts]
+    below = [f"{column} < {c}" for c in quoted]
+    beyond = [f"{column} >= {c}" for c in quoted]
+    ranges = [" AND ".join([*beyond[:i], *below[i:i + 1]]) for i in range(len(cuts) + 1)]
+    return [f"({ranges[0] or '1 = 1'}) OR {column} IS NULL", *ranges[1:]]
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     partition_column: str | None = None, bounds: tuple[int, int] | None = None,
                     parts: int = 1) -> DataFrame:
@@ -85,10 +115,23 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
     )
 
 
+def read_jdbc_by_text_key(spark: SparkSession, url: str, table: str, key: str, parts: int,
+                          properties: dict | None = None) -> DataFrame:
+    """A relational table over JDBC whose key is text, read in `parts` ranges at once.
+
+    The key column is read first, in one task, to choose the ranges.
+    """
+    properties = dict(properties or {})
+    keys = spark.read.jdbc(url, f"(SELECT {key} FROM {table}) k", properties=properties)
+    return spark.read.jdbc(url, table, predicates=cut_predicates(key, key_cuts(keys, key, parts)), properties=properties)
+
+
 def read_document_export(spark: SparkSession, path: str, schema: T.StructType,
                          object_ids: set[str]) -> DataFrame:
     """An Extended JSON export of a collection as flat typed rows.
 
+    object_ids are the paths of all object ids, such as ``_id`` or ``author.id``.
+
     ``{"$oid": ...}`` wrappers become hex text and ``{"$date": ...}`` wrappers
     timestamps cut to whole seconds; malformed lines fail the read.
     """

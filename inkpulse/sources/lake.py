@@ -1,30 +1,33 @@
 """The JSON lake: snapshots as newline-delimited JSON, reports as CSV.
 
-A snapshot is written into a hidden staging folder and moved into place only
-once complete, so a failed or stopped run leaves the previous snapshot
-readable and never a partial file set. The folder it replaces is moved out of
-the lake, to ``<root>-retired``, rather than deleted, so nothing under the lake
-root holds columns that a newer snapshot left out; retention of retired
+A snapshot is written into a folder of its own and counts once a version record
+names it (see `versions`), so a failed or stopped run leaves the previous
+snapshot readable and never a partial file set. The folder it replaces is moved
+out of the lake, to ``<root>-retired``, rather than deleted, so nothing under the
+lake root holds columns that a newer snapshot left out; retention of retired
 snapshots is left to the lake's operator.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkpulse.operators.normalize import normalize_timestamps
 from inkpulse.session import run_id
-from inkpulse.sources import storage
+from inkpulse.sources import versions
 
 # Text form of every timestamp in the lake: whole seconds, UTC.
 LAKE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Merged tables keep microseconds; snapshots of both forms can be read.
 EXACT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Stands for null while a stored report is read; no stored text holds it.
+ABSENT = "\u0000"
 # Text form of timestamps in stored reports: microseconds kept, UTC.
 RESULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -43,7 +46,7 @@ def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists",
     )
 
 
-def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_ndjson(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read JSON lines with a declared schema, failing on any malformed line."""
     return (
         spark.read.schema(schema)
@@ -58,54 +61,64 @@ def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 @dataclass(frozen=True)
 class Landed:
-    """Outcome of one snapshot: the published folder and the lines written."""
+    """A table's data written to the lake: its folder, where the lines are and how many."""
 
     folder: str
     path: str
     rows: int
+    metrics: dict = field(default_factory=dict)
 
 
-def publish(spark: SparkSession, staged: str, root: str, folder: str, run: str) -> None:
-    """Move a complete staged folder into place, retiring the previous one.
+def write_snapshot(spark: SparkSession, df: DataFrame, root: str, folder: str,
+                   run: str | None = None, exact: bool = False,
+                   metrics: dict[str, Column] | None = None) -> Landed:
+    """Write df as JSON lines into a new folder of a table, which no reader sees yet.
 
-    If the new folder cannot be moved in, the previous one is put back.
+    Timestamps are cut to whole seconds unless exact. The line count and any further
+    aggregates asked for are observed while writing, so the data is read once.
     """
-    target, retired = f"{root}/{folder}", f"{root.rstrip('/')}-retired/{folder}/{run}"
-    replaces = storage.exists(spark, target)
-    if replaces:
-        storage.rename(spark, target, retired)
-    try:
-        storage.rename(spark, staged, target)
-    except Exception:
-        if replaces:
-            storage.rename(spark, retired, target)
-        raise
+    run = run or run_id()
+    path = f"{root}/{folder}/run={run}"
+    observed = Observation(f"landed_{uuid.uuid4().hex}")
+    rows_to_land = df if exact else normalize_timestamps(df)
+    asked = [value.alias(name) for name, value in (metrics or {}).items()]
+    counted = rows_to_land.observe(observed, F.count(F.lit(1)).alias("rows"), *asked)
+    write_ndjson(counted, path, timestamps=EXACT_TIMESTAMP_FORMAT if exact else LAKE_TIMESTAMP_FORMAT)
+    found = dict(observed.get)
+    return Landed(folder, path, int(found.pop("rows", 0)), found)
 
 
-def refresh_snapshot(spark: SparkSession, df: DataFrame, root: str, folder: str,
-                     run: str | None = None, exact: bool = False) -> Landed:
-    """Replace ``<root>/<folder>`` by a full snapshot of df as JSON lines.
+def publish(spark: SparkSession, root: str, landed: list[Landed], note: dict | None = None,
+            keep_replaced: bool = False) -> versions.LakeVersion:
+    """Make written data the current snapshots of their tables, all at once.
 
-    Timestamps are cut to whole seconds unless exact; the line count is observed while
-    writing, so the data is read once.
+    A table's snapshot is everything written for it here. What it replaces
+    leaves the lake, unless earlier versions are to stay readable.
     """
-    run = run or run_id()
-    parent, name = folder.rstrip("/").rsplit("/", 1)
-    staged = f"{root}/{parent}/_staging/{name}/{run}"
-    observed = Observation(f"landed_{name}_{run.replace('-', '_')}")
-    rows_to_land = df if exact else normalize_timestamps(df)
-    counted = rows_to_land.observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_ndjson(counted, staged, timestamps=EXACT_TIMESTAMP_FORMAT if exact else LAKE_TIMESTAMP_FORMAT)
-    rows = int(observed.get.get("rows", 0))
-    target = f"{root}/{folder}"
-    publish(spark, staged, root, folder, run)
-    return Landed(folder, target, rows)
+    tables: dict[str, list[str]] = {}
+    for item in landed:
+        tables.setdefault(item.folder, []).append(item.path.removeprefix(f"{root}/"))
+    version = versions.commit(spark, root, tables, note)
+    if not keep_replaced:
+        versions.retire(spark, root, list(tables))
+    return version
+
+
+def refresh_snapshot(spark: SparkSession, df: DataFrame, root: str, folder: str,
+                     run: str | None = None, exact: bool = False) -> Landed:
+    """Replace the snapshot of one table by all rows of df."""
+    landed = write_snapshot(spark, df, root, folder, run, exact)
+    publish(spark, root, [landed])
+    return landed
 
 
-def read_snapshot(spark: SparkSession, root: str, folder: str,
-                  schema: T.StructType) -> DataFrame:
-    """A landed snapshot as a typed table (declared schema, fail on bad lines)."""
-    return read_ndjson(spark, f"{root}/{folder}", schema)
+def read_snapshot(spark: SparkSession, root: str, folder: str, schema: T.StructType,
+                  version: versions.LakeVersion | None = None) -> DataFrame:
+    """A landed snapshot as a typed table (declared schema, fail on bad lines), by default the current one."""
+    version = version or versions.current_version(spark, root)
+    if version is None or folder not in version.tables:
+        raise FileNotFoundError(f"no snapshot of {folder} under {root}")
+    return read_ndjson(spark, [f"{root}/{path}" for path in version.tables[folder]], schema)
 
 
 def _csv_options(io):
@@ -137,9 +150,9 @@ def write_result(df: DataFrame, root: str, name: str, run: str | None = None) ->
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored report read back with its declared types.
 
-    The files write a null as an empty field and an empty text as ``""``;
-    Spark's CSV reader returns both as null.
+    The files write a null as an empty field and an empty text as ``""``. The
+    reader tells them apart only if its sign for null is not the empty text.
     """
     return _csv_options(spark.read.schema(schema)).option("multiLine", "true").option(
         "mode", "FAILFAST"
-    ).csv(path)
+    ).option("nullValue", ABSENT).csv(path)

@@ -6,6 +6,7 @@ whatever storage the session's paths name.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -53,6 +54,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file unless there is one of that name already; tells whether it was written."""
+    hpath, fs = _path_and_fs(spark, path)
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     hpath, fs = _path_and_fs(spark, path)
     if not fs.exists(hpath):

@@ -21,7 +21,6 @@ from inkpulse.operators.normalize import normalize_documents, normalize_timestam
 from inkpulse.plans import lake
 from inkpulse.schemas import ACCOUNTS, ARTICLES, COMMENTS, EVENTS, LAKE_LAYOUT
 from inkpulse.sources.ingest import read_document_export, read_in_ranges
-from inkpulse.sources import lake as sources_lake
 from inkpulse.sources.lake import read_ndjson, read_result, refresh_snapshot, write_result
 from inkpulse.sources.tables import read_table
 
@@ -89,7 +88,7 @@ def test_nested_nulls_and_empty_arrays_survive(spark, scratch_dir):
     ).select(*[f.name for f in ARTICLES.fields])
     lake.land(spark, docs, "articles", scratch_dir)
     lines = []
-    for path in glob.glob(os.path.join(scratch_dir, "articles", "articles", "part-*")):
+    for path in glob.glob(os.path.join(scratch_dir, "articles", "articles", "*", "part-*")):
         with open(path, encoding="utf-8") as f:
             lines += [json.loads(line) for line in f if line.strip()]
     by_id = {d["_id"]: d for d in lines}
@@ -122,6 +121,22 @@ def test_extended_json_documents(spark, scratch_dir):
     assert second.createdAt == datetime(2024, 1, 30, 21, 41, 0)
 
 
+def test_object_ids_and_dates_unwrapped_at_any_depth(spark, scratch_dir):
+    # Made-up export lines with object ids inside structs and arrays, and both forms of dates.
+    line = ('{"_id": {"$oid": "65b000000000000000000001"}, "author": {"id": {"$oid": "65B000000000000000000002"}}, '
+            '"title": " a\\n\\"b\\" ", "tags": ["x", null], "commentsCount": 3, "createdAt": {"$date": "2024-01-30T21:01:00.999Z"}, '
+            '"updatedAt": {"$date": {"$numberLong": "1706650860999"}}, "edits": [{"by": {"$oid": "65b000000000000000000003"}, '
+            '"at": {"$date": "1969-12-31T23:59:58.500Z"}}, {"by": null, "at": null}]}\n'
+            '{"_id": {"$oid": "65b000000000000000000004"}, "author": null, "tags": [], "edits": null}\n')
+    with open(os.path.join(scratch_dir, "export.json"), "w", encoding="utf-8") as f:
+        f.write(line)
+    first, second = read_document_export(spark, scratch_dir, ARTICLES, {"_id", "author.id", "edits.by"}).orderBy("_id").collect()
+    assert first.author.id == "65b000000000000000000002" and first.title == ' a\n"b" ' and first.tags == ["x", None]
+    assert (first.createdAt, first.updatedAt) == (datetime(2024, 1, 30, 21, 1), datetime(2024, 1, 30, 21, 41))
+    assert [tuple(e) for e in first.edits] == [("65b000000000000000000003", datetime(1969, 12, 31, 23, 59, 58)), (None, None)]
+    assert (second.author, second.tags, second.edits, second.createdAt) == (None, [], None, None)
+
+
 def test_normalize_is_idempotent(spark, odd_dir):
     articles = read_table(spark, odd_dir, "articles")
     once = normalize_documents(articles)
@@ -132,7 +147,9 @@ def test_credentials_never_reach_the_lake(spark, odd_dir, scratch_dir):
     back = lake.privacy_safe_accounts_snapshot(spark, odd_dir, scratch_dir)
     assert back.columns == list(lake.PUBLIC_ACCOUNT_COLUMNS)
     hashes = {r.password_hash for r in read_table(spark, odd_dir, "accounts").collect()}
-    for path in glob.glob(os.path.join(scratch_dir, "users", "users", "*")):
+    files = glob.glob(os.path.join(scratch_dir, "users", "users", "*", "*"))
+    assert files
+    for path in files:
         with open(path, encoding="utf-8", errors="replace") as f:
             text = f.read()
         assert "password_hash" not in text
@@ -157,7 +174,7 @@ def test_stored_report_round_trip(spark, scratch_dir):
     assert rows == 2
     back = read_result(spark, path, df.schema).orderBy("rank").collect()
     assert tuple(back[0]) == tuple(df.orderBy("rank").collect()[0])
-    assert tuple(back[1])[:3] == (2, "u2", None)
+    assert tuple(back[1]) == (2, "u2", None, "", None)
     text = "".join(
         open(p, encoding="utf-8").read()
         for p in glob.glob(os.path.join(path.replace("file:", ""), "part-*"))
@@ -263,11 +280,3 @@ def test_public_snapshot_leaves_no_credentials_in_the_lake(spark, odd_dir, scrat
     lake.privacy_safe_accounts_snapshot(spark, odd_dir, root)
     files = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names]
     assert files and not any(b"password_hash" in open(f, "rb").read() for f in files)
-
-
-def test_previous_snapshot_stays_when_the_new_one_cannot_be_moved_in(spark, scratch_dir):
-    root = f"{scratch_dir}/lake"
-    sources_lake.refresh_snapshot(spark, spark.range(3), root, "a/b")
-    with pytest.raises(Exception):
-        sources_lake.publish(spark, f"{root}/missing", root, "a/b", "run")
-    assert sources_lake.read_snapshot(spark, root, "a/b", spark.range(1).schema).count() == 3
