@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from inkpulse.operators.lakeops import merge_changes
 from inkpulse.operators.normalize import normalize_documents, normalize_timestamps
-from inkpulse.schemas import ACCOUNTS, LAKE_LAYOUT
+from inkpulse.schemas import ACCOUNTS, ARTICLES, LAKE_LAYOUT
 from inkpulse.session import lake_root, use_utc
-from inkpulse.sources.ingest import read_in_ranges
+from inkpulse.sources.ingest import read_document_export, read_in_ranges
 from inkpulse.sources.lake import Landed, publish, read_snapshot, refresh_snapshot, write_snapshot
 from inkpulse.sources.tables import BlogTables, read_table
 from inkpulse.sources.versions import LakeVersion, current_version
@@ -145,6 +145,23 @@ def lake_tables(spark: SparkSession, root: str, version: LakeVersion | None = No
     })
 
 
+# Paths of the object ids in an exported article.
+ARTICLE_OBJECT_IDS = {"_id", "author.id", "edits.by"}
+
+
+def land_article_export(spark: SparkSession, export: str, root: str | None = None) -> DataFrame:
+    """Land the article collection from its Extended JSON export and return the snapshot read back.
+
+    Object ids become hex text and dates timestamps of whole seconds wherever
+    they stand in a document. A malformed line fails the run, and the previous
+    snapshot stays.
+    """
+    spark = use_utc(spark)
+    root = root or lake_root(spark)
+    land(spark, read_document_export(spark, export, ARTICLES, ARTICLE_OBJECT_IDS), "articles", root)
+    return scan_lake_table(spark, root, "articles")
+
+
 def scan_lake_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A landed table read back with its declared schema."""
     folder, schema = LAKE_LAYOUT[table]

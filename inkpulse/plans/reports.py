@@ -8,24 +8,29 @@ rows, so the data is computed once.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkpulse.functions.columns import as_instant
 from inkpulse.operators import reports, views
 from inkpulse.operators.normalize import conform_to
+from inkpulse.plans.lake import lake_tables, refresh_lake
+from inkpulse.plans.views import register_views
 from inkpulse.schemas import (
     ACTIVE_USER_REPORT,
     ARTICLE_REPORT,
     DEFAULT_AS_OF,
+    LAKE_LAYOUT,
     REQUIRED_FIELDS,
     TAG_REPORT,
     TOP_USER_REPORT,
     USER_COUNT_REPORT,
 )
-from inkpulse.session import results_root, run_id, use_utc
-from inkpulse.sources.lake import write_result
+from inkpulse.session import lake_root, results_root, run_id, use_utc
+from inkpulse.sources.lake import read_result, write_result
 from inkpulse.sources.tables import BlogTables, read_tables
 
 
@@ -113,6 +118,38 @@ REPORT_NAMES = (
 )
 
 
+def _listed(name: str, rows: int, stored: DataFrame) -> DataFrame:
+    """A stored report as (report, rank, item)."""
+    item = {"top_tags": "tag", "top_tags_avg": "tag", "top_articles": "article_id", "top_users": "user_id",
+            "active_user_count": "user_count"}.get(name)
+    rank = F.col("rank") if "rank" in stored.columns else F.lit(1).cast("bigint")
+    if name == "active_users":
+        stored, value = stored.sparkSession.range(1), F.lit(rows)
+    else:
+        value = F.col(item)
+    return stored.select(F.lit(name).alias("report"), rank.alias("rank"), value.cast("string").alias("item"))
+
+
+def reports_over_lake(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
+                      root: str | None = None, results: str | None = None) -> DataFrame:
+    """Land all six tables, publish the views over them and answer the six reports from what was landed.
+
+    All reports read one version of the lake, whatever is published meanwhile.
+    Each is stored under query-results. Returns one row per report and rank
+    with the tag, article or user there; the active users appear as their number.
+    """
+    spark = use_utc(spark)
+    root = root or lake_root(spark)
+    refresh_lake(spark, tables_dir, root)
+    session = spark.newSession()
+    use_utc(session)
+    register_views(session, lake_tables(session, root), as_of)
+    tables = BlogTables(**{"accounts" if name == "users" else name: session.table(name) for name in LAKE_LAYOUT})
+    stored = _run_batch(session, tables, as_of, results or results_root(spark), session.table("post_scores"))
+    parts = [_listed(name, rows, read_result(spark, path, schema)) for name, rows, path, schema in stored]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_batch(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
                  results: str | None = None) -> DataFrame:
     """Run the six reports at one instant and store each in a new folder.
@@ -124,15 +161,20 @@ def report_batch(spark: SparkSession, tables_dir: str, as_of: datetime | str = D
     spark = use_utc(spark)
     as_of = as_instant(as_of)
     t = read_tables(spark, tables_dir)
-    scores = views.post_scores(t.events, t.articles, as_of).persist()
-    run = run_id()
-    outcome = []
-    root = results or results_root(spark)
+    stored = _run_batch(spark, t, as_of, results or results_root(spark), views.post_scores(t.events, t.articles, as_of))
+    return spark.createDataFrame([row[:3] for row in stored], "report STRING, rows BIGINT, path STRING")
+
+
+def _run_batch(spark: SparkSession, t: BlogTables, as_of, root: str,
+               scores: DataFrame) -> list[tuple[str, int, str, T.StructType]]:
+    """Store the six reports; returns name, rows, path and schema of each."""
+    scores = scores.persist()
+    run, outcome = run_id(), []
     try:
         for name in REPORT_NAMES:
             df, schema = _report(spark, t, name, as_of, scores)
             path, rows = write_result(conform_to(df, schema), root, name, run)
-            outcome.append((name, rows, path))
+            outcome.append((name, rows, path, schema))
     finally:
         scores.unpersist()
-    return spark.createDataFrame(outcome, "report STRING, rows BIGINT, path STRING")
+    return outcome
