@@ -17,6 +17,7 @@ from inkpulse.operators import (
     models,
     profiles,
     quality,
+    readers,
     similarity,
     sketches,
     threads,
@@ -94,6 +95,24 @@ def self_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.self_engagement(t.events, t.articles)
 
 
+# Readers
+
+def read_next_articles(spark: SparkSession, tables_dir: str, n: int = 5,
+                       gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return readers.read_next_articles(t.events, t.articles, n, gap)
+
+
+def traffic_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.traffic_sources(read_table(use_utc(spark), tables_dir, "events"))
+
+
+def session_device_mix(spark: SparkSession, tables_dir: str,
+                       as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return readers.session_device_mix(t.sessions, t.devices, t.accounts, as_of)
+
+
 # Summaries, searches and leaderboards
 
 def post_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,13 +303,12 @@ def approx_heavy_hitter_posts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Models
 
-def spam_comment_classifier(spark: SparkSession, tables_dir: str,
-                            model_dir: str | None = None) -> DataFrame:
-    """Score every comment for spam; the model and its held-out quality are saved."""
-    comments = read_table(use_utc(spark), tables_dir, "comments")
-    scored, quality, model = models.spam_comment_classifier(comments)
+def _scored_comments(spark: SparkSession, tables_dir: str, model_dir: str | None) -> DataFrame:
+    """Spam scores of all comments; the models and their held-out quality are stored."""
+    scored, quality, fitted = models.spam_comment_classifier(read_table(use_utc(spark), tables_dir, "comments"))
     run_folder = f"{model_dir or shared_root(spark) + '/models/spam'}/{run_id()}"
-    model.write().save(f"{run_folder}/model")
+    for part, model in enumerate(fitted):
+        model.write().save(f"{run_folder}/model-{part}")
     spark.createDataFrame(
         [(quality.rows, quality.auc, quality.accuracy)],
         "held_out_rows BIGINT, auc DOUBLE, accuracy DOUBLE",
@@ -298,6 +316,18 @@ def spam_comment_classifier(spark: SparkSession, tables_dir: str,
     return scored
 
 
+def spam_comment_classifier(spark: SparkSession, tables_dir: str,
+                            model_dir: str | None = None) -> DataFrame:
+    """Score every comment for spam, each by a model that never saw its verdict."""
+    return _scored_comments(spark, tables_dir, model_dir).select("comment_id", "spam_score", "is_spam")
+
+
+def comment_spam_rate_by_article(spark: SparkSession, tables_dir: str,
+                                 model_dir: str | None = None) -> DataFrame:
+    """Share of each article's comments scored as spam, beside the share that moderators flagged."""
+    return models.comment_spam_rate_by_article(_scored_comments(spark, tables_dir, model_dir))
+
+
 def tag_suggestion(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     return models.tag_suggestion(read_table(use_utc(spark), tables_dir, "articles"), k)
 

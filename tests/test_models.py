@@ -2,31 +2,60 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from inkpulse.operators import models
 from inkpulse.sources.tables import read_tables
 
 
-def test_spam_classifier_held_out_quality(spark, request):
-    for folder in ("sf_dir", "odd_dir"):
-        t = read_tables(spark, request.getfixturevalue(folder))
-        scored, quality, _ = models.spam_comment_classifier(t.comments, seed=3)
-        assert quality.rows > 50
-        assert quality.auc >= 0.9
-        assert quality.accuracy >= 0.9
-        assert scored.count() == t.comments.count()
-        bad = scored.filter((F.col("spam_score") < 0) | (F.col("spam_score") > 1)).count()
-        assert bad == 0
-
-
-def test_spam_scores_ignore_the_rows_own_verdict(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_spam_scores_agree_with_verdicts_they_never_saw(spark, request, folder):
+    comments = read_tables(spark, request.getfixturevalue(folder)).comments
+    scored, quality, _ = models.spam_comment_classifier(comments)
+    assert quality.rows == comments.filter("flagged IS NOT NULL").count()
+    assert quality.auc >= 0.9 and quality.accuracy >= 0.9
+    assert scored.count() == comments.count()
+    assert scored.filter("spam_score IS NULL OR spam_score < 0 OR spam_score > 1").count() == 0
+
+    rates = models.comment_spam_rate_by_article(scored).collect()
+    rows = scored.collect()
+    assert sum(r.comments for r in rates) == len(rows) and sum(r.spam_comments for r in rates) == sum(r.is_spam for r in rows)
+    assert sum(r.agreed for r in rates) >= 0.9 * sum(r.reviewed for r in rates)
+    for r in rates:
+        own = [x for x in rows if x.article_id == r.article_id]
+        seen = [x for x in own if x.flagged is not None]
+        assert (r.comments, r.spam_share) == (len(own), sum(x.is_spam for x in own) / len(own))
+        assert (r.reviewed, r.flagged) == (len(seen), sum(x.flagged for x in seen))
+        assert r.flagged_share == (r.flagged / r.reviewed if seen else None)
+        assert r.agreed == sum(x.flagged == x.is_spam for x in seen)
+
+
+def test_a_verdict_never_changes_the_score_of_its_own_comment(spark, sf_dir):
     comments = read_tables(spark, sf_dir).comments
-    scored, _, _ = models.spam_comment_classifier(comments, seed=3)
-    flipped = comments.withColumn("flagged", F.lit(None).cast("boolean"))
-    features = models._comment_features(flipped)
-    assert "flagged" not in models.spam_pipeline().getStages()[3].getInputCols()
-    assert features.count() == scored.count()
+    one = comments.filter("flagged").orderBy("_id").first()["_id"]
+    turned = comments.withColumn("flagged", F.when(F.col("_id") == one, F.lit(False)).otherwise(F.col("flagged")))
+    # A second comment like it, not reviewed.
+    copy = comments.filter(F.col("_id") == one).withColumns({"_id": F.lit("copy"), "flagged": F.lit(None).cast("boolean")})
+    before, after = (
+        {r.comment_id: r.spam_score for r in models.spam_comment_classifier(c)[0].filter(F.col("comment_id").isin(one, "copy")).collect()}
+        for c in (comments.unionByName(copy), turned.unionByName(copy))
+    )
+    assert before == after and before[one] == before["copy"]
+
+
+def test_spam_scores_without_verdicts(spark, sf_dir):
+    comments = read_tables(spark, sf_dir).comments.limit(20)
+    for verdict in (None, True):
+        scored, quality, fitted = models.spam_comment_classifier(comments.withColumn("flagged", F.lit(verdict).cast("boolean")))
+        assert {r.spam_score for r in scored.collect()} == {1.0 if verdict else 0.0} and fitted == []
+
+
+def test_area_under_roc_equals_counted_pairs(spark):
+    rows = [(i * 37 % 101 / 100, float(i * i % 7 < 3)) for i in range(150)]
+    won = sum((a > b) + 0.5 * (a == b) for a, x in rows if x for b, y in rows if not y)
+    pairs = sum(x for _, x in rows) * sum(1 - x for _, x in rows)
+    assert models.area_under_roc(spark.createDataFrame(rows, "score double, label double")) == pytest.approx(won / pairs)
 
 
 def test_like_propensity_beats_chance(spark, sf_dir):
