@@ -6,12 +6,14 @@ into all its pairs:
 
 1. Within each set of documents that share a signature, only the pairs with
    its smallest member are compared. Most copies link here.
-2. Pairs of members that the first links left in different components are
-   compared by the Hamming distance of 512-bit parity sketches, in blocks of
-   bounded size. Only pairs that may still link are emitted.
-
-All emitted pairs are verified on their whole shingle sets. Documents with
-equal sets are one node of the graph from the start.
+2. Members that the first links left in different components are compared by
+   the Hamming distance of 512-bit parity sketches, in blocks of bounded size.
+   This only says which documents may belong together. Each such group is then
+   compared once more, now on whole shingle sets.
+
+A block emits a pair only if it joins two of its parts, so at most one for each
+member. All links are verified on whole shingle sets. Documents with equal sets
+are one node of the graph from the start.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from inkpulse.operators.graph import connected_components
 SKETCH_WORDS = 8
 BITS = [f"bits{i}" for i in range(SKETCH_WORDS)]
 BLOCK_ROWS = 1024
+# Shingles of a block whose sets are compared, 8 bytes each.
+BLOCK_SHINGLES = 2_000_000
 SIGNATURE_ROWS = 200_000
 
 
@@ -57,8 +61,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     verify = _Verifier(texts, rows, nodes, shingle_words, threshold)
     links = verify.linked(shared.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
     groups = saved(connected_components(links), "components")
-    rest = verify.linked(_possible_pairs(shared, groups, nodes, threshold))
-    if not rest.isEmpty():
+    components = groups.toDF("node", "component")
+    possible = saved(_joining_pairs(shared.select(F.col("signature").alias("group"), "node"), components, nodes, threshold), "possible-links")
+    if not possible.isEmpty():
+        together = saved(connected_components(possible).toDF("node", "group"), "possible-groups")
+        sets = verify.sets(together.select("node"))
+        rest = saved(_joining_pairs(together, components, nodes, threshold, sets), "further-links")
         groups = saved(connected_components(links.unionByName(rest)), "components")
     return _label(rows, groups).select(
         F.col("id").alias(id_column), F.col("n_shingles").cast("long").alias("n_shingles"),
@@ -155,17 +163,13 @@ class _Verifier:
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that link, as columns u and v."""
         near = saved(self._near(pairs), "near-pairs")
-        sets = self._sets(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        sets = self.sets(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         percent = self.threshold.percent
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                same = np.zeros(batch.num_rows, dtype=bool)
-                for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
-                    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    same[i] = 100 * common >= percent * (len(x) + len(y) - common)
+                same = np.array([sets_link(a, b, percent) for a, b in zip(batch.column(2), batch.column(3))], dtype=bool)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1)], names=["u", "v"]
                 ).filter(pa.array(same))
@@ -182,7 +186,7 @@ class _Verifier:
             .select("a", "b")
         )
 
-    def _sets(self, wanted: DataFrame) -> DataFrame:
+    def sets(self, wanted: DataFrame) -> DataFrame:
         """The sorted shingle hashes of the wanted nodes, from one of their documents each."""
         ids = self.rows.filter("signatures is not null").join(wanted, "node", "left_semi").groupBy("node").agg(
             F.min("id").alias("wanted_id")
@@ -207,68 +211,89 @@ class _Verifier:
         )
 
 
-def _possible_pairs(shared: DataFrame, groups: DataFrame, nodes: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pairs that share a signature, lie in different components and are near by their sketches.
+def _joining_pairs(members: DataFrame, components: DataFrame, nodes: DataFrame, threshold: Threshold,
+                   sets: DataFrame | None = None) -> DataFrame:
+    """Pairs (u, v) within each group that join members of different components.
 
-    Pairs with a pivot are left out: they have been verified. The members of a
-    signature are compared in blocks, each pair of blocks on its own, so one
-    signature of many documents is spread over many tasks.
+    members holds (group, node) and components those known so far. Pairs are
+    near by their sketches; with sets, (node, shingles), they also link. The
+    members of a group are compared in blocks, each pair of blocks on its own,
+    so one large group is spread over many tasks. Of all pairs that join the
+    same parts of a block only one is returned.
     """
-    members = (
-        shared.select("signature", "node")
-        .join(groups.toDF("node", "component"), "node", "left")
-        .select("signature", "node", F.coalesce("component", "node").alias("component"))
+    known = members.join(components, "node", "left").join(nodes, "node").withColumn(
+        "component", F.coalesce("component", "node")
     )
-    split = members.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
-    ).filter("low < high").select("signature", F.ceil(F.col("members") / BLOCK_ROWS).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    split = known.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"),
+        F.sum("n_shingles").alias("shingles"),
+    ).filter("low < high")
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_ROWS), F.ceil(F.col("shingles") / BLOCK_SHINGLES) if sets else F.lit(1))
+    keys = ["group", "i", "j"]
+    columns = [*keys, "block", "node", "component", "n_shingles", *BITS]
     placed = (
-        members.join(split, "signature")
-        .withColumn("block", block)
-        .withColumn("other", other)
-        .select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                "block", "node", "component")
-        .join(nodes, "node")
+        known.join(split.select("group", blocks.alias("blocks")), "group")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+        .select(*columns)
     )
-    percent = threshold.percent
-    keys = ["signature", "i", "j"]
-    columns = [*keys, "block", "node", "component", "n_shingles", *BITS]
+    if sets:
+        placed = placed.join(sets, "node").select(*columns, "shingles")
+    compare = _BlockJoin(threshold, len(columns)).run
+    return map_texts(placed.repartition(*keys).sortWithinPartitions(*keys), compare, "u bigint, v bigint").distinct()
 
-    def pairs_of(table: np.ndarray) -> np.ndarray:
-        i, j, block, node, component, size = table[:6]
-        bits = table[6:].view(np.uint64)
-        found = []
-        for x in range(len(node)):
-            y = np.flatnonzero((component != component[x]) & (node > node[x]) & ((i[x] == j[x]) | (block != block[x])))
-            if len(y):
-                distance = np.bitwise_count(bits[:, y] ^ bits[:, x:x + 1]).sum(axis=0, dtype=np.int64)
-                y = y[distance * (100 + percent) <= (100 - percent) * (size[y] + size[x])]
-                found.append(np.stack([np.full(len(y), node[x]), node[y]]))
-        return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((len(columns), 0), np.int64)
+
+class _BlockJoin:
+    """Joins the components of each block of rows (group, i, j, block, node, component, size, sketch and perhaps set)."""
+
+    def __init__(self, threshold: Threshold, width: int):
+        self.percent, self.width = threshold.percent, width
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut sorted batches into blocks, which may go on in the next batch."""
+        rest, rest_sets = np.zeros((self.width, 0), np.int64), pa.array([], pa.binary())
         for batch in batches:
-            table = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-            edges = np.flatnonzero((np.diff(table[:3], axis=1) != 0).any(axis=0)) + 1
-            parts = np.split(table, edges, axis=1)
-            rest = parts.pop()
-            yield from _pair_batch([pairs_of(p[1:]) for p in parts if p.shape[1] > 1])
+            table = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns[:self.width]])], axis=1)
+            sets = pa.concat_arrays([rest_sets, batch.column(self.width)]) if batch.num_columns > self.width else None
+            edges = [0, *(np.flatnonzero((np.diff(table[:3], axis=1) != 0).any(axis=0)) + 1), table.shape[1]]
+            yield from self._batch(
+                self._pairs(table[:, a:b], sets and sets.slice(a, b - a)) for a, b in zip(edges[:-2], edges[1:-1]) if b > a + 1
+            )
+            rest = table[:, edges[-2]:]
+            rest_sets = sets.slice(edges[-2]) if sets is not None else rest_sets
         if rest.shape[1] > 1:
-            yield from _pair_batch([pairs_of(rest[1:])])
-
-    return (
-        placed.select(*columns).repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(compare, "a bigint, b bigint").distinct()
-    )
+            yield from self._batch([self._pairs(rest, rest_sets if len(rest_sets) else None)])
+
+    @staticmethod
+    def _batch(found) -> Iterator[pa.RecordBatch]:
+        pairs = [pair for block in found for pair in block]
+        if pairs:
+            u, v = np.sort(np.array(pairs, np.int64), axis=1).T
+            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+
+    def _pairs(self, table: np.ndarray, sets: pa.Array | None) -> Iterator[tuple[int, int]]:
+        i, j, block, node, part, size = table[1:7]
+        part, bits = part.copy(), table[7:].view(np.uint64)
+        own = i[0] == j[0]
+        for x in range(len(node)):
+            y = np.flatnonzero((part != part[x]) & (own | (block != block[x])))
+            y = y[y > x]
+            if not len(y):
+                continue
+            distance = np.bitwise_count(bits[:, y] ^ bits[:, x:x + 1]).sum(axis=0, dtype=np.int64)
+            near = distance * (100 + self.percent) <= (100 - self.percent) * (size[y] + size[x])
+            for k in y[near][np.argsort(distance[near], kind="stable")]:
+                if part[k] != part[x] and (sets is None or sets_link(sets[x], sets[int(k)], self.percent)):
+                    part[part == part[k]] = part[x]
+                    yield node[x], node[k]
 
 
-def _pair_batch(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if found:
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+def sets_link(a: pa.Scalar, b: pa.Scalar, percent: int) -> bool:
+    """Whether two sets, packed as sorted 64-bit hashes, are similar enough."""
+    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 def _label(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -293,12 +318,11 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """The documents without near duplicates, all columns kept: of each group the one with the smallest id stays.
 
     Documents are told apart by their id. Rows without an id stay unless they
-    belong to a group with ids.
+    belong to a group with ids. Further columns may have any names.
     """
     groups = near_duplicates(docs, shingle_words, percent, id_column, text_column)
-    dropped = saved(groups.filter(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_column).alias("_dropped")).distinct(), "near-duplicates")
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = saved(groups.filter(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(id_column).distinct(), "near-duplicates")
+    return docs.join(dropped, docs[id_column].eqNullSafe(dropped[id_column]), "left_anti")
 
 
 def three_word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
