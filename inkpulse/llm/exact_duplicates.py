@@ -78,18 +78,18 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "
 
 def without_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """The documents with one row of every group of equal texts, all columns kept."""
+    """The documents with one row of every group of equal texts, all columns kept, whatever their names."""
     decisions = saved(exact_duplicates(docs, keep, id_column, text_column), "duplicate-decisions")
-    key = [F.col(id_column).alias("_id"), F.col("text_sha256").alias("_sha")]
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (
-        F.sha2(normalised(text_column), 256) == F.col("_sha")
-    )
+    key = [F.col(id_column).alias("of_id"), F.col("text_sha256").alias("of_text")]
+    rows = docs.select(F.struct(docs.columns).alias("doc"), F.col(id_column).alias("id"),
+                       F.sha2(normalised(text_column), 256).alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("sha") == F.col("of_text"))
     dropped = decisions.filter("not kept").select(*key).distinct()
     # Repeated rows share id and text, so one of them may stay while the others go.
-    partly = decisions.filter("kept").select(*key).join(dropped, ["_id", "_sha"], "left_semi")
-    rest = docs.join(dropped, same, "left_anti")
-    one_each = docs.join(partly, same).dropDuplicates(["_id", "_sha"]).select(docs.columns)
-    return rest.unionByName(one_each)
+    partly = decisions.filter("kept").select(*key).join(dropped, ["of_id", "of_text"], "left_semi")
+    rest = rows.join(dropped, same, "left_anti").select("doc")
+    one_each = rows.join(partly, same).dropDuplicates(["of_id", "of_text"]).select("doc")
+    return rest.union(one_each).select("doc.*")
 
 
 def equal_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

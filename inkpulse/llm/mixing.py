@@ -165,22 +165,29 @@ def _pareto_sample(expected: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _top_up(rows: DataFrame, extra: DataFrame, lacking: DataFrame) -> DataFrame:
-    """Fill what a source still lacks with the largest of its other rows that fits, again and again.
+    """Fill what a source still lacks with its other rows, the largest first.
 
     The next document in order is often longer than the gap it would fill.
-    Each step at least halves the gap or finds no document that fits.
+    Each step takes, in order of size, all rows that fit together. So it at
+    least halves the gap of a source or finds no row that fits, and the number
+    of steps does not depend on the number of rows.
     """
+    larger_first = Window.partitionBy("source_key").orderBy(F.desc("size"))
+    of_size = Window.partitionBy("source_key", "size").orderBy("place", "row")
     while True:
         gaps = (
             lacking.join(extra.groupBy("source_key").agg(F.sum("size").alias("words")), "source_key", "left")
             .withColumn("gap", F.col("lack") - F.coalesce("words", F.lit(0)))
             .filter(F.col("gap") > F.lit(CLOSE_ENOUGH) * F.col("lack")).select("source_key", "gap")
         )
+        left = rows.filter("place is not null").select("row", "source_key", "size", "place").join(gaps, "source_key").filter(
+            "size <= gap").join(extra.select("row"), "row", "left_anti")
+        sizes = left.groupBy("source_key", "size", "gap").agg(F.count(F.lit(1)).alias("n"))
+        room = F.col("gap") - (F.sum(F.col("n") * F.col("size")).over(larger_first) - F.col("n") * F.col("size"))
+        takes = sizes.select("source_key", "size", F.least("n", F.floor(room / F.col("size"))).alias("takes")).filter("takes > 0")
         more = saved(
-            rows.filter("place is not null").join(gaps, "source_key").filter("size <= gap")
-            .join(extra.select("row"), "row", "left_anti")
-            .groupBy("source_key").agg(F.max_by("row", F.struct("size", -F.col("place"), "row")).alias("row"),
-                                       F.max("size").alias("size")).select("row", "source_key", "size"),
+            left.join(takes, ["source_key", "size"]).withColumn("nth", F.row_number().over(of_size))
+            .filter("nth <= takes").select("row", "source_key", "size"),
             "top-up",
         )
         if more.isEmpty():
@@ -192,12 +199,13 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, seed: int = 1, id_colum
                     source_column: str = "source", text_column: str = "text") -> DataFrame:
     """The documents of the mix, all columns kept, each row as often as the mix takes it.
 
-    Rows that share an id are taken equally often.
+    Rows that share an id are taken equally often. Further columns may have any names.
     """
     taken = mix(docs, weights, seed, id_column=id_column, source_column=source_column, text_column=text_column)
-    copies = saved(taken.groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0"), "copies")
-    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    return docs.join(copies, F.col(id_column).eqNullSafe(F.col("_id"))).withColumn("_copy", each).select(docs.columns)
+    copies = saved(taken.groupBy(F.col(id_column).alias("of_id")).agg(F.max("copies").alias("copies")).filter("copies > 0"), "copies")
+    rows = docs.select(F.struct(docs.columns).alias("doc"), F.col(id_column).alias("id"))
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return rows.join(copies, F.col("id").eqNullSafe(F.col("of_id"))).select("doc", each.alias("copy")).select("doc.*")
 
 
 def repeating_weights(docs: DataFrame, cycle: int = 3, source_column: str = "source") -> DataFrame:

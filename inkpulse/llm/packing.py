@@ -27,14 +27,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Place pieces of given `length` (1 to capacity) into as few sequences as can be found.
 
     Adds sequence_id and offset, the piece's first place in its sequence; the
-    pieces of a sequence leave no gaps from 0 on. All other columns are kept.
+    pieces of a sequence leave no gaps from 0 on. All other columns are kept,
+    whatever their names; columns called sequence_id or offset are replaced.
     """
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = pieces.columns
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = pieces.select(F.struct(columns).alias("piece"), "length", F.xxhash64(*columns).alias("_order"))
     # One length can be that of a third of all pieces, so each is numbered in several parts.
     stored = saved(
-        pieces.withColumn("_order", F.xxhash64(*columns)).withColumn("_part", F.pmod("_order", F.lit(parts))),
+        pieces.withColumn("_part", F.pmod("_order", F.lit(parts))),
         "pieces",
     )
     sizes = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -58,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered.join(
         F.broadcast(places), (F.col("length") == F.col("_length")) & F.col("_nth").between(F.col("_first"), F.col("_last"))
     ).select(
-        *columns,
+        "piece.*",
         (F.col("_sequence") + F.floor(nth / F.col("_in_each"))).alias("sequence_id"),
         (F.col("_offset") + nth % F.col("_in_each") * F.col("length")).alias("offset"),
     )
