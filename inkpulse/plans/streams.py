@@ -52,6 +52,7 @@ def stream_hourly_engagement(spark: SparkSession, tables_dir: str,
                              run: StreamRun | None = None) -> DataFrame:
     run = run or new_run(spark, "hourly")
     engagement.run_to_end(engagement.start_hourly_engagement(_events(spark, tables_dir), run))
+    engagement.end_hourly_engagement(_events(spark, tables_dir), run)
     return engagement.current_hourly_engagement(spark, run)
 
 

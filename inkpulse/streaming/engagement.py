@@ -17,7 +17,7 @@ committed epoch, so no row is counted twice or missed.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,29 +132,48 @@ HOURLY = T.StructType(
 )
 
 
+# An event time after all others: it closes every open window, and its own never closes.
+END_OF_STREAM = datetime(9000, 1, 1, tzinfo=timezone.utc)
+
+
+def _end_folder(run: StreamRun) -> str:
+    return f"{run.checkpoint}-end"
+
+
 def start_hourly_engagement(events: DataFrame, run: StreamRun, lateness: str = "1 hour",
                             once: bool = True) -> StreamingQuery:
     """Hourly counts per post by event time, accepting rows up to lateness late.
 
-    The watermark bounds the state: an hour's window is dropped from state,
-    and later rows for it ignored, once the greatest event time seen passes
-    its end by more than lateness.
+    The watermark bounds the state: an hour's window closes once the greatest
+    event time seen passes its end by more than lateness. It is then written,
+    once, and later rows for it are ignored. `end_hourly_engagement` closes the
+    windows that are still open when nothing more will come.
     """
+    spark = events.sparkSession
+    storage.mkdirs(spark, _end_folder(run))
     hourly = (
         events.filter(F.col("post_id").isNotNull())
+        .unionByName(event_stream(spark, _end_folder(run)))
         .withWatermark("created_at", lateness)
         .groupBy("post_id", F.window("created_at", "1 hour"))
         .agg(*kind_counts())
         .select("post_id", F.col("window.start").alias("window_start"), "views", "likes", "shares")
     )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(
-        _epoch_writer(run.output)
-    )
-    return _start(writer, run, once)
+    return _start(hourly.writeStream.outputMode("append").format("parquet").option("path", run.output), run, once)
+
+
+def end_hourly_engagement(events: DataFrame, run: StreamRun, lateness: str = "1 hour") -> None:
+    """Close all windows of a stream that has ended; rows that still come later are too late."""
+    spark = events.sparkSession
+    last = spark.createDataFrame([("", END_OF_STREAM)], "post_id STRING, created_at TIMESTAMP")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in EVENTS.fields if f.name not in last.columns]
+    last.select("*", *missing).select(*EVENTS.fieldNames()).write.mode("append").parquet(_end_folder(run))
+    run_to_end(start_hourly_engagement(events, run, lateness))
 
 
 def current_hourly_engagement(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return latest_per_key(spark, run.output, HOURLY, ["post_id", "window_start"])
+    """All closed windows, each once."""
+    return read_sink(spark, run, HOURLY)
 
 
 def start_event_dedup(events: DataFrame, run: StreamRun, once: bool = True) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,11 +97,21 @@ def test_reader_segments_cover_every_active_account(spark, sf_dir):
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
-def test_view_forecast_is_non_negative(spark, sf_dir):
+def test_view_forecast_of_a_week_that_is_known(spark, sf_dir):
     t = read_tables(spark, sf_dir)
-    forecast = models.view_forecast(t.events, t.articles, "2026-01-01")
-    assert forecast.filter(F.col("forecast_views_7d") < 0).count() == 0
-    assert forecast.count() > 0
+    as_of = F.lit("2025-12-20 00:00:00").cast("timestamp")
+    recent = t.articles.filter((F.col("createdAt") <= as_of) & (F.col("createdAt") >= as_of - F.expr("INTERVAL 14 DAYS")))
+    forecast = {r.post_id: r for r in models.view_forecast(t.events, t.articles, "2025-12-20 00:00:00").collect()}
+    assert forecast and set(forecast) == {r["_id"] for r in recent.collect()}
+    hidden = models.view_forecast(t.events.filter(F.col("created_at") < as_of), t.articles, "2025-12-20 00:00:00").collect()
+    assert {r.post_id: r.forecast_views_7d for r in hidden} == {i: r.forecast_views_7d for i, r in forecast.items()}
+    following = t.events.filter((F.col("kind") == "view") & (F.col("created_at") >= as_of) & (
+        F.col("created_at") < as_of + F.expr("INTERVAL 7 DAYS"))).groupBy("post_id").count()
+    views = {r.post_id: r["count"] for r in following.collect()}
+    actual = np.log1p([views.get(i, 0) for i in forecast])
+    error = np.abs(np.log1p([r.forecast_views_7d for r in forecast.values()]) - actual).mean()
+    assert error < np.abs(np.median(actual) - actual).mean()
+    assert models.view_forecast(t.events, t.articles.limit(0), "2025-12-20").count() == 0
 
 
 def test_dense_ids_are_unique_and_dense(spark, sf_dir):

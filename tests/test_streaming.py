@@ -84,8 +84,15 @@ def test_lake_sink_lands_every_row_once(spark, landing, tmp_path):
 
 
 def test_hourly_counts_between_on_time_and_all_rows(spark, landing, tmp_path):
-    got = _run(spark, engagement.start_hourly_engagement, landing, tmp_path,
-               engagement.current_hourly_engagement)
+    closed = _run(spark, engagement.start_hourly_engagement, landing, tmp_path,
+                  lambda spark, run: engagement.current_hourly_engagement(spark, run).collect())
+    run = StreamRun(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    for _ in range(2):
+        engagement.end_hourly_engagement(engagement.event_stream(spark, str(tmp_path / "inbox"), 1), run)
+    got = engagement.current_hourly_engagement(spark, run)
+    # Windows are written when they close, most of them before the end, and never again.
+    assert closed and set(closed) < set(got.collect())
+    assert got.select("post_id", "window_start").distinct().count() == got.count()
     events = landing[0].filter(F.col("post_id").isNotNull())
     earlier = Window.orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
     marked = events.withColumn("newest_before", F.max("created_at").over(earlier)).withColumn(
