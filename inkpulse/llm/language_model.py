@@ -2,16 +2,18 @@
 
 The model spells a text byte by byte, its words parted by single spaces. The
 context of a byte is what stands before it, across words: the last `order`
-bytes, and within a longer word everything from its beginning. From each
-context the model escapes to the next shorter one, down to none. The shorter
-prediction is blended in with the weight of an escape, so every context gives a
-proper distribution and one count of all contexts is enough.
+bytes. A byte that was never seen after this context is looked for after the
+next shorter one, and so on down to none. Each such step costs an escape, whose
+chance is the share of different bytes among all that followed the context
+(method C). Bytes that the longer context has seen are excluded from the
+shorter one, since they would not have needed the escape; so the chances of all
+bytes add up to one.
 
 The contexts grow with the corpus and are never in one place. Documents are
 read in blocks; each block sends its different contexts, dealt by hash, to the
-part that counts them over all training texts, and gets their counts or
-probabilities back. Only counts of contexts of up to two bytes are gathered for
-all tasks.
+part that counts them over all training texts, and gets their chances back. The
+number of parts grows with that of the blocks. Only counts of contexts of up to
+two bytes are gathered for all tasks.
 """
 
 from __future__ import annotations
@@ -27,15 +29,17 @@ from pyspark.sql import functions as F
 from inkpulse.llm.storage import corpus_table, map_texts, saved
 from inkpulse.llm.words import LOWER, hash_spans, mix, slices, word_spans
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
+#: Contexts of so many blocks make one part; a small corpus has LEAST_PARTS.
+BLOCKS_PER_PART, LEAST_PARTS = 4, 128
 SPACE = 0x20
-ORDER = 5
-#: Kinds of contexts: the last bytes, and a word from its beginning.
-LAST_BYTES, WORD = 0, 1
+ORDER = 6
+SYMBOLS = 256
+COUNTED = "block string, part int, found binary, known bigint"
 
 
 def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text",
-                          parts: int = 256, order: int = ORDER) -> DataFrame:
+                          parts: int | None = None, order: int = ORDER) -> DataFrame:
     """Score every document with a model trained on those for which `held_out` is not true.
 
     held_out is an SQL condition. The tokens of a text are its lower-cased
@@ -44,9 +48,9 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
     probability by smoothed counts of whole tokens) and score (log10 probability
     by the PPM model). Null and empty texts have the end as their only token.
 
-    order (3 to 7) is the longest context that reaches over the beginning of a
-    word, in bytes. parts is the number of pieces of the contexts of each kind;
-    one must fit into a task.
+    order (3 to 7) is the longest context in bytes. parts is the number of
+    pieces that the contexts are counted in; one must fit into a task. By default
+    it grows with the corpus.
     """
     if not 3 <= order <= 7:
         raise ValueError("order must be from 3 to 7")
@@ -57,25 +61,22 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
     id_type = texts.schema["id"].dataType.simpleString()
     blocks = saved(map_texts(
         texts, _read_blocks,
-        f"block string, ids array<{id_type}>, held_out array<boolean>, text binary, sizes binary, keys binary, counts binary, ends bigint",
+        f"block string, ids array<{id_type}>, held_out array<boolean>, text binary, sizes binary, keys binary, counts binary, "
+        "ends bigint, words bigint",
     ), "text-blocks")
-    ends = blocks.agg(F.sum("ends")).first()[0] or 0
-    low = _low_orders(blocks)
-    contexts = map_texts(blocks.select("block", "held_out", "text", "sizes"), _block_contexts(parts, order),
-                         "block string, kind int, part int, keys binary, counts binary")
-    counted = saved(
-        contexts.groupBy("kind", "part").applyInArrow(
-            _count_part(docs.sparkSession, low, order),
-            "block string, kind int, part int, found binary, known bigint, trained bigint",
-        ),
-        "context-counts",
-    )
-    known, trained = counted.agg(F.sum("known"), F.sum("trained")).first()
-    total, distinct = (trained or 0) + ends, (known or 0) + (ends > 0)
+    n_blocks, ends, trained = blocks.agg(F.count(F.lit(1)), F.sum("ends"), F.sum("words")).first()
+    ends, trained = ends or 0, trained or 0
+    parts = parts or max(LEAST_PARTS, n_blocks // BLOCKS_PER_PART)
+    spelled = blocks.select("block", "held_out", "text", "sizes")
+    words = saved(_by_part(spelled, _word_keys, parts).applyInArrow(_count_words, COUNTED), "word-counts")
+    total, distinct = trained + ends, (words.agg(F.sum("known")).first()[0] or 0) + (ends > 0)
     smoothed = float(np.log10(total + 0.1 * (distinct + 1)))
+    low = docs.sparkSession.sparkContext.broadcast(_low_orders(blocks))
+    chances = _by_part(spelled, _byte_keys(order), parts).applyInArrow(_count_contexts(low, order), COUNTED)
+    counted = words.withColumn("words", F.lit(True)).unionByName(chances.withColumn("words", F.lit(False)))
     scored = (
         blocks.select("block", "ids", "held_out", "text", "sizes").groupBy("block")
-        .cogroup(counted.select("block", "kind", "part", "found").groupBy("block"))
+        .cogroup(counted.select("block", "words", "part", "found").groupBy("block"))
         .applyInArrow(_score_documents(parts, order),
                       f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double")
     )
@@ -94,7 +95,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in slices(batch.column(2), BLOCK_BYTES):
             n = len(offsets) - 1
-            text, sizes = _spell(LOWER[data], offsets)
+            text, sizes, words = _spell(LOWER[data], offsets)
             held_out = batch.column(1).slice(row, n)
             training = ~held_out.to_numpy(zero_copy_only=False)
             short = _last_bytes(text, sizes, 2)[np.repeat(training, sizes)]
@@ -104,21 +105,21 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([uuid.uuid4().hex]),
                 pa.ListArray.from_arrays(whole, batch.column(0).slice(row, n)),
                 pa.ListArray.from_arrays(whole, held_out),
-                pa.array([text.tobytes()], pa.binary()), pa.array([sizes.astype("<i8").tobytes()], pa.binary()),
+                pa.array([packed(text)], pa.binary()), pa.array([packed(sizes.astype("<i8"))], pa.binary()),
                 pa.array([keys.astype("<i8").tobytes()], pa.binary()), pa.array([counts.astype("<i8").tobytes()], pa.binary()),
-                pa.array([int(training.sum())], pa.int64()),
-            ], names=["block", "ids", "held_out", "text", "sizes", "keys", "counts", "ends"])
+                pa.array([int(training.sum())], pa.int64()), pa.array([int(words[training].sum())], pa.int64()),
+            ], names=["block", "ids", "held_out", "text", "sizes", "keys", "counts", "ends", "words"])
 
 
-def _spell(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in a row and their sizes: a space after each word, and one more, an empty word, as the end."""
+def _spell(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in a row, their sizes and numbers of words: a space after each word, and one more, an empty word, as the end."""
     starts, ends, first = word_spans(data, offsets)
     size = ends - starts + 1
     at = np.concatenate(([0], np.cumsum(size)))
     source = np.arange(at[-1]) + np.repeat(starts - at[:-1], size)
     text = np.append(data, np.uint8(SPACE))[source]
     text[at[1:] - 1] = SPACE
-    return np.insert(text, at[first[1:]], SPACE), np.diff(at[first]) + 1
+    return np.insert(text, at[first[1:]], SPACE), np.diff(at[first]) + 1, np.diff(first)
 
 
 def _last_bytes(text: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
@@ -133,20 +134,6 @@ def _last_bytes(text: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
     return keys
 
 
-def _word_beginnings(text: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts from the beginning of a word: their places, the hashed context with the next byte, which end a word, and which are longer than the last bytes.
-
-    Of beginnings that the last `order` bytes hold, only whole words are returned.
-    """
-    space = text == SPACE
-    fresh = np.concatenate(([True], space[:-1]))
-    places = np.arange(len(text))
-    depth = places - np.maximum.accumulate(np.where(fresh, places, 0))
-    whole = space & ~fresh
-    at = np.flatnonzero(whole | (depth >= order))
-    return at, hash_spans(text, at - depth[at], at) & ~np.uint64(255) | text[at], whole[at], depth[at] >= order
-
-
 def packed(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes: the first bytes of all, then the second ones and so on."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
@@ -158,103 +145,115 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _dealt(keys: np.ndarray, dealt_by: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One place of each different key in the order of their parts, those parts, and where each given key is among them."""
-    encoded = pa.array(keys).dictionary_encode()
-    number = encoded.indices.to_numpy()
-    at = np.empty(len(encoded.dictionary), np.int64)
-    at[number] = np.arange(len(keys))
-    part = (mix(dealt_by[at] + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((keys[at], part))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return at[order], part[order], place[number]
+# What is counted: a number for each place of a text, the place, and the number by which it is dealt to a part.
 
 
-def _dealt_bytes(text: np.ndarray, sizes: np.ndarray, order: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different last bytes of a block; all longer contexts are with the three bytes they end in."""
-    keys = _last_bytes(text, sizes, order)
-    at, part, place = _dealt(keys, keys >> np.uint64(8) & np.uint64(0xFFFFFF), parts)
-    return keys[at], part, place
+def _word_keys(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word, at the space after it."""
+    space = text == SPACE
+    fresh = np.concatenate(([True], space[:-1]))
+    starts, ends = np.flatnonzero(~space & fresh), np.flatnonzero(space & ~fresh)
+    keys = hash_spans(text, starts, ends)
+    return keys, ends, keys
 
 
-def _dealt_words(text: np.ndarray, order: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different words of a block, spelled with a space after each.
+def _byte_keys(order: int):
+    """Each byte with its context; contexts that end in the same three bytes go to one part."""
 
-    Returns that text, the size and part of each word in it, and where each word
-    of the block is among them. Words that begin with the same `order` bytes are together.
-    """
-    space = text == SPACE
-    ends = np.flatnonzero(space & ~np.concatenate(([True], space[:-1])))
-    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
-    at, part, place = _dealt(hash_spans(text, starts, ends), hash_spans(text, starts, np.minimum(ends, starts + order)), parts)
-    size = (ends - starts)[at] + 1
-    source = np.arange(size.sum()) + np.repeat(starts[at] - (np.cumsum(size) - size), size)
-    return text[source], size, part, place
+    def keys(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = _last_bytes(text, sizes, order)
+        return found, np.arange(len(text)), found >> np.uint64(8) & np.uint64(0xFFFFFF)
+
+    return keys
+
+
+def _dealt(keys: np.ndarray, dealt_by: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in the order of their parts, those parts, and where each given key is among them."""
+    different, at, number = np.unique(keys, return_index=True, return_inverse=True)
+    part = (mix(dealt_by[at] + np.uint64(1)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return different[order], part[order], place[number]
 
 
-def _block_contexts(parts: int, order: int):
-    """The different last bytes and words of each block with their training counts, by part."""
+def _by_part(blocks: DataFrame, keys_of, parts: int):
+    """The different keys of each block with their training counts, grouped by part."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                block, held_out, text, sizes = (column[row] for column in batch.columns)
-                text, sizes = np.frombuffer(text.as_buffer(), np.uint8), np.frombuffer(sizes.as_buffer(), "<i8")
+            for block, held_out, text, sizes in zip(*batch.columns):
+                text, sizes = unpacked(text.as_py(), "u1"), unpacked(sizes.as_py(), "<i8")
                 training = np.repeat(~held_out.values.to_numpy(zero_copy_only=False), sizes)
-                keys, part, place = _dealt_bytes(text, sizes, order, parts)
-                yield _rows(block, LAST_BYTES, part, place[training], lambda a, b: packed(np.diff(keys[a:b], prepend=np.uint64(0))))
-                words, size, part, place = _dealt_words(text, order, parts)
-                learnt = training[1:][(text[1:] == SPACE) & (text[:-1] != SPACE)]
-                begin = np.concatenate(([0], np.cumsum(size)))
-                yield _rows(block, WORD, part, place[learnt], lambda a, b: packed(words[begin[a]:begin[b]]))
-
-    def _rows(block: pa.Scalar, kind: int, part: np.ndarray, learnt: np.ndarray, keys) -> pa.RecordBatch:
-        counts = np.bincount(learnt, minlength=len(part)).astype("<u4")
-        edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-        groups = list(zip(edges[:-1], edges[1:]))
-        return pa.RecordBatch.from_arrays([
-            pa.array([block.as_py()] * len(groups), pa.string()), pa.array([kind] * len(groups), pa.int32()),
-            pa.array(part[edges[:-1]], pa.int32()), pa.array([keys(a, b) for a, b in groups], pa.binary()),
-            pa.array([packed(counts[a:b]) for a, b in groups], pa.binary()),
-        ], names=["block", "kind", "part", "keys", "counts"])
-
-    return read
+                keys, at, dealt_by = keys_of(text, sizes)
+                keys, part, place = _dealt(keys, dealt_by, parts)
+                counts = np.bincount(place[training[at]], minlength=len(part)).astype("<u4")
+                edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+                groups = list(zip(edges[:-1], edges[1:]))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block.as_py()] * len(groups), pa.string()), pa.array(part[edges[:-1]], pa.int32()),
+                    pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in groups], pa.binary()),
+                    pa.array([packed(counts[a:b]) for a, b in groups], pa.binary()),
+                ], names=["block", "part", "keys", "counts"])
 
+    return map_texts(blocks, read, "block string, part int, keys binary, counts binary").groupBy("part")
 
-class LowOrders:
-    """Distributions after two bytes, one byte and none."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        contexts, row = np.unique(np.concatenate((keys >> 8, [SPACE << 8 | SPACE])), return_inverse=True)
-        pairs = np.zeros((len(contexts), 256))
-        pairs[row[:-1], keys & 255] = counts
-        singles = np.zeros((256, 256))
-        np.add.at(singles, contexts & 255, pairs)
-        none = escaped(singles.sum(0)[None], np.full((1, 256), 1 / 256))
-        one = escaped(singles, np.broadcast_to(none, singles.shape))
-        self.two = TwoBytes(contexts, escaped(pairs, one[contexts & 255]), one)
+def _added_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys of a part, their counts over all blocks, where each block's keys are among them, and where each block ends."""
+    blobs = [np.cumsum(unpacked(k, "<u8"), dtype=np.uint64) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(c, "<u4") for c in table["counts"].to_pylist()])
+    keys, number = np.unique(np.concatenate(blobs), return_inverse=True)
+    return keys, np.bincount(number, counts, minlength=len(keys)), number, np.cumsum([len(b) for b in blobs])
 
 
-class TwoBytes:
-    """Probability of a byte after two others; unseen pairs use the last byte alone."""
+def _returned(table: pa.Table, found: np.ndarray, ends: np.ndarray, known: int) -> pa.Table:
+    """What was found for each block's keys, in their order."""
+    return pa.table({
+        "block": table["block"], "part": table["part"],
+        "found": pa.array([packed(x) for x in np.split(found, ends[:-1])], pa.binary()),
+        "known": (np.arange(len(ends)) == 0) * known,
+    })
+
+
+def _count_words(table: pa.Table) -> pa.Table:
+    """How often the words of a part stand in the training texts."""
+    _, seen, number, ends = _added_up(table)
+    return _returned(table, seen.astype("<u8")[number], ends, int((seen > 0).sum()))
 
-    def __init__(self, contexts: np.ndarray, seen: np.ndarray, one: np.ndarray):
-        self.row = np.full(1 << 16, -1, dtype=np.int32)
-        self.row[contexts] = np.arange(len(contexts))
-        self.seen, self.one = seen, one
 
-    def __getitem__(self, at: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        pair, symbol = at
-        row = self.row[pair]
-        return np.where(row >= 0, self.seen[row, symbol], self.one[pair & 255, symbol])
+def chance(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of a byte seen n times among `total` of `kinds` different ones; an unseen byte has that of an escape times `shorter`."""
+    all_of_them = np.maximum(total + kinds, 1)
+    return np.where(n > 0, n / all_of_them, np.where(kinds > 0, kinds / all_of_them, 1) * shorter)
+
+
+class LowOrders:
+    """Counts after two bytes, and the chances of a byte after an escape from there.
+
+    Pairs of bytes never seen have a row for each last byte, without counts.
+    """
 
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        contexts, row = np.unique(keys >> 8, return_inverse=True)
+        pairs = np.zeros((len(contexts) + SYMBOLS, SYMBOLS))
+        pairs[row, keys & 255] = counts
+        last = np.concatenate((contexts & 255, np.arange(SYMBOLS)))
+        singles = np.zeros((SYMBOLS, SYMBOLS))
+        np.add.at(singles, last, pairs)
+        none = np.broadcast_to(singles.sum(0), singles.shape)
+        unseen = 1 / max(SYMBOLS - np.count_nonzero(none[0]), 1)
+        after_one = self._escaped(singles, none, unseen)
+        self.counts, self.shorter = pairs, self._escaped(pairs, singles[last], after_one[last])
+        self.total, self.kinds = pairs.sum(1), (pairs > 0).sum(1)
+        self.row = len(contexts) + (np.arange(1 << 16) & 255)
+        self.row[contexts] = np.arange(len(contexts))
 
-def escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Mix counts per context with the next shorter context (escape method C, blended)."""
-    kinds = (counts > 0).sum(1, keepdims=True)
-    total = counts.sum(1, keepdims=True)
-    return np.where(total > 0, (counts + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
+    @staticmethod
+    def _escaped(longer: np.ndarray, counts: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
+        """Chances by the counts of a context, without the bytes that the longer one has seen."""
+        left = np.where(longer > 0, 0, counts)
+        return chance(counts, left.sum(1, keepdims=True), (left > 0).sum(1, keepdims=True), shorter)
 
 
 def _low_orders(blocks: DataFrame) -> LowOrders:
@@ -270,87 +269,65 @@ def _low_orders(blocks: DataFrame) -> LowOrders:
     return LowOrders(table["key"].to_numpy(), table["n"].to_numpy())
 
 
-def context_counts(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For keys of a context and a last byte: how often both, the context, and how many kinds of bytes after it were seen."""
-    events, number = np.unique(keys, return_inverse=True)
-    n = np.bincount(number, seen, minlength=len(events))
-    context = np.cumsum(np.diff(events >> np.uint64(8), prepend=events[:1] >> np.uint64(8)) != 0)
-    total, kinds = np.bincount(context, n), np.bincount(context, n > 0)
-    return n[number], total[context][number], kinds[context][number]
-
-
-def blended(counts: tuple[np.ndarray, np.ndarray, np.ndarray], shorter: np.ndarray) -> np.ndarray:
-    """Probability by a context, given that by the next shorter one; a context never seen adds nothing."""
-    n, total, kinds = counts
-    return np.where(total > 0, (n + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
-
+def byte_chances(keys: np.ndarray, seen: np.ndarray, low: LowOrders, order: int) -> np.ndarray:
+    """Chance of the last byte of each key after its context.
 
-def _count_part(spark: SparkSession, low: LowOrders, order: int):
-    """Add up the training counts of a part over all blocks.
-
-    Returns probabilities for the last bytes, and the three counts for beginnings of words.
+    keys are different and hold all contexts that end in the same three bytes, seen are their counts.
     """
-    shared = spark.sparkContext.broadcast(low)
+    # From the longest contexts to those of three bytes: keys, counts, and where each is among the next shorter ones.
+    levels = [(keys, seen, None)]
+    for length in range(order - 1, 2, -1):
+        shorter, parent = np.unique(levels[-1][0] & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        levels.append((shorter, np.bincount(parent, levels[-1][1], minlength=len(shorter)), parent))
+    keys = levels[-1][0]
+    row, symbol = low.row[(keys >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64)], (keys & np.uint64(255)).astype(np.int64)
+    # Of the next shorter context: the byte's count, all counts, different bytes, and the byte's chance after an escape.
+    n, total, kinds, escaped = low.counts[row, symbol], low.total[row], low.kinds[row], low.shorter[row, symbol]
+    for place in range(len(levels) - 1, -1, -1):
+        keys, seen, _ = levels[place]
+        context = np.cumsum(np.diff(keys >> np.uint64(8), prepend=keys[:1] >> np.uint64(8)) != 0)
+        known = seen > 0
+        all_seen, all_kinds = np.bincount(context, seen)[context], np.bincount(context, known)[context]
+        excluded = np.bincount(context, n * known)[context]
+        escaped = chance(n, total - excluded, kinds - all_kinds, escaped)
+        if place:
+            parent = levels[place][2]
+            n, total, kinds, escaped = seen[parent], all_seen[parent], all_kinds[parent], escaped[parent]
+    return chance(seen, all_seen, all_kinds, escaped)
+
+
+def _count_contexts(low, order: int):
+    """Add up the training counts of a part over all blocks and return the chances of its bytes."""
 
     def count(table: pa.Table) -> pa.Table:
-        kind = table["kind"][0].as_py()
-        counts = np.concatenate([unpacked(c, "<u4") for c in table["counts"].to_pylist()])
-        known = trained = 0
-        if kind == LAST_BYTES:
-            blobs = [np.cumsum(unpacked(k, "<u8"), dtype=np.uint64) for k in table["keys"].to_pylist()]
-            keys, number = np.unique(np.concatenate(blobs), return_inverse=True)
-            seen = np.bincount(number, counts)
-            found = shared.value.two[(keys >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64), (keys & np.uint64(255)).astype(np.int64)]
-            for length in range(3, order + 1):
-                found = blended(context_counts(keys & np.uint64((1 << 8 * (length + 1)) - 1), seen), found)
-            found = found.astype("<f4")[number]
-            sizes = [len(b) for b in blobs]
-        else:
-            blobs = [unpacked(k, "u1") for k in table["keys"].to_pylist()]
-            text = np.concatenate(blobs)
-            at, keys, whole, _ = _word_beginnings(text, order)
-            word = np.cumsum(text == SPACE) - (text == SPACE)
-            found = np.stack(context_counts(keys, counts[word[at]]), axis=1).astype("<u8")
-            _, first = np.unique(keys[whole], return_index=True)
-            words = found[whole, 0][first]
-            known, trained = int((words > 0).sum()), int(words.sum())
-            sizes = np.diff(np.searchsorted(at, np.cumsum([0, *(len(b) for b in blobs)])))
-        first = np.arange(len(blobs)) == 0
-        return pa.table({
-            "block": table["block"], "kind": table["kind"], "part": table["part"],
-            "found": pa.array([packed(x) for x in np.split(found, np.cumsum(sizes)[:-1])], pa.binary()),
-            "known": first * known, "trained": first * trained,
-        })
+        keys, seen, number, ends = _added_up(table)
+        return _returned(table, byte_chances(keys, seen, low.value, order).astype("<f4")[number], ends, 0)
 
     return count
 
 
 def _score_documents(parts: int, order: int):
-    """Add up the probabilities of all bytes of each document of a block."""
+    """Add up the chances of all bytes of each document of a block."""
 
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
-        text, sizes = (np.frombuffer(block[c][0].as_buffer(), t) for c, t in (("text", np.uint8), ("sizes", "<i8")))
-        counted = counted.sort_by([("kind", "ascending"), ("part", "ascending")])
-        kinds = counted["kind"].to_numpy()
-        found = counted["found"].to_pylist()
-        chances = np.concatenate([unpacked(f, "<f4") for f, k in zip(found, kinds) if k == LAST_BYTES])
-        counts = np.concatenate([np.zeros(0, "<u8"), *(unpacked(f, "<u8") for f, k in zip(found, kinds) if k == WORD)]).reshape(-1, 3)
-        chance = chances[_dealt_bytes(text, sizes, order, parts)[2]].astype(np.float64)
-        at, _, whole, longer = _word_beginnings(text, order)
-        # The contexts of a word stand in a row, in the text as among the counts.
-        _, size, _, place = _dealt_words(text, order, parts)
-        contexts = np.maximum(size - order, 1)
-        begin, of_each = (np.cumsum(contexts) - contexts)[place], contexts[place]
-        counts = counts[np.arange(len(at)) + np.repeat(begin - (np.cumsum(of_each) - of_each), of_each)]
-        chance[at[longer]] = blended(tuple(counts[longer].T), chance[at[longer]])
+        text, sizes = unpacked(block["text"][0].as_py(), "u1"), unpacked(block["sizes"][0].as_py(), "<i8")
+        rows = counted.sort_by("part").select(["words", "found"]).to_pylist()
         document = np.repeat(np.arange(len(sizes)), sizes)
-        of_word, seen = document[at[whole]], counts[whole, 0]
+
+        def found(words: bool, kind: str, keys_of) -> tuple[np.ndarray, np.ndarray]:
+            keys, at, dealt_by = keys_of(text, sizes)
+            values = np.concatenate([np.zeros(0, kind), *(unpacked(r["found"], kind) for r in rows if r["words"] == words)])
+            return document[at], values[_dealt(keys, dealt_by, parts)[2]]
+
+        of_word, seen = found(True, "<u8", _word_keys)
+        of_byte, chances = found(False, "<f4", _byte_keys(order))
+        n = len(sizes)
         return pa.table({
             "id": block["ids"].combine_chunks().flatten(), "held_out": block["held_out"].combine_chunks().flatten(),
-            "n_tokens": np.bincount(of_word, minlength=len(sizes)).astype(np.int64),
-            "n_known": np.bincount(of_word, seen > 0, minlength=len(sizes)).astype(np.int64),
-            "logs": np.bincount(of_word, np.log10(seen + 0.1), minlength=len(sizes)),
-            "score": np.bincount(document, np.log10(chance), minlength=len(sizes)),
+            "n_tokens": np.bincount(of_word, minlength=n).astype(np.int64),
+            "n_known": np.bincount(of_word, seen > 0, minlength=n).astype(np.int64),
+            "logs": np.bincount(of_word, np.log10(seen + 0.1), minlength=n),
+            "score": np.bincount(of_byte, np.log10(chances.astype(np.float64)), minlength=n),
         })
 
     return score

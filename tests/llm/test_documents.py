@@ -201,40 +201,39 @@ def test_related_licences_are_told_apart(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(wanted) if name}
 
 
-def test_language_model_is_a_distribution_and_beats_word_counts(spark, sf_dir):
+def test_language_model_beats_word_counts(spark, sf_dir):
     rows = language_model.held_out_scores(spark, sf_dir).filter("held_out").collect()
     assert all(zlib.crc32(str(r.doc_id).encode()) % 10 == 0 for r in rows)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
-    keys = np.array([32 << 16 | 32 << 8 | 97, 32 << 16 | 97 << 8 | 32, 97 << 16 | 98 << 8 | 32], np.int64)
-    low = language_model.LowOrders(keys, np.array([5, 3, 2]))
-    for pair in (32 << 8 | 32, 32 << 8 | 97, 97 << 8 | 98, 120 << 8 | 121):
-        assert abs(low.two[np.full(256, pair), np.arange(256)].sum() - 1) < 1e-9
+
+
+def ppm_chances(seen, before, order):
+    """Plain prediction by partial matching: the chance of every byte after a text, without those excluded by a longer context."""
+    chances, excluded, escape = np.zeros(256), set(), 1.0
+    for length in range(order, -1, -1):
+        after = {s: n for s, n in seen.get(before[len(before) - length:], {}).items() if s not in excluded}
+        total = sum(after.values()) + len(after)
+        for symbol, n in after.items():
+            chances[symbol] = escape * n / total
+        escape *= len(after) / total if after else 1
+        excluded |= set(after)
+    for symbol in set(range(256)) - excluded:
+        chances[symbol] = escape / (256 - len(excluded))
+    assert chances.sum() == pytest.approx(1)
+    return chances
 
 
 def ppm_score(training, text, order):
-    """Plain prediction by partial matching: contexts of every length, and words from their beginning."""
     def steps(text):
-        spelled = "".join(w + " " for w in words(text)) + " "
-        for i, symbol in enumerate(spelled):
-            before = " " * order + spelled[:i]
-            contexts = [before[len(before) - k:] for k in range(order + 1)]
-            begin = spelled[:i].rfind(" ") + 1
-            yield symbol, contexts + ([("word", spelled[begin:i])] if i - begin >= order else [])
+        spelled = b" " * order + "".join(w + " " for w in words(text)).encode() + b" "
+        return [(spelled[i - order:i], spelled[i]) for i in range(order, len(spelled))]
     seen = {}
     for learnt in training:
-        for symbol, contexts in steps(learnt):
-            for context in contexts:
-                after = seen.setdefault(context, {})
+        for before, symbol in steps(learnt):
+            for length in range(order + 1):
+                after = seen.setdefault(before[order - length:], {})
                 after[symbol] = after.get(symbol, 0) + 1
-    score = 0.0
-    for symbol, contexts in steps(text):
-        chance = 1 / 256
-        for context in contexts:
-            after = seen.get(context, {})
-            if after:
-                chance = (after.get(symbol, 0) + len(after) * chance) / (sum(after.values()) + len(after))
-        score += np.log10(chance)
-    return score
+    return sum(np.log10(ppm_chances(seen, before, order)[symbol]) for before, symbol in steps(text))
 
 
 def test_language_model_reads_across_words_and_escapes_through_every_order(spark):
@@ -244,6 +243,9 @@ def test_language_model_reads_across_words_and_escapes_through_every_order(spark
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
     rows = {r.doc_id: r for r in language_model.language_model_scores(docs, "doc_id >= 4", parts=4).collect()}
     assert rows[4].score > rows[5].score + 1 and rows[4].base_score == pytest.approx(rows[5].base_score)
+    for order in (3, 7):
+        found = language_model.language_model_scores(docs, "doc_id >= 4", order=order).collect()
+        assert all(r.score == pytest.approx(ppm_score(training, texts[r.doc_id], order), rel=1e-5) for r in found)
     for i, text in enumerate(texts):
         assert rows[i].score == pytest.approx(ppm_score(training, text, language_model.ORDER), rel=1e-5)
         assert rows[i].n_tokens == len(words(text)) + 1 and rows[i].train_tokens == 19
