@@ -4,8 +4,8 @@ The model spells a text byte by byte, its words parted by single spaces. The
 context of a byte is what stands before it, across words: the last `order`
 bytes. A byte that was never seen after this context is looked for after the
 next shorter one, and so on down to none. Each such step costs an escape, whose
-chance is the share of different bytes among all that followed the context
-(method C). Bytes that the longer context has seen are excluded from the
+chance is half the share of different bytes among all that followed the context
+(method D). Bytes that the longer context has seen are excluded from the
 shorter one, since they would not have needed the escape; so the chances of all
 bytes add up to one.
 
@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from inkpulse.llm.storage import corpus_table, map_texts, saved
 from inkpulse.llm.words import LOWER, hash_spans, mix, slices, word_spans
 
-BLOCK_BYTES = 1_000_000
+#: A block is worked on in pieces, so that its different contexts take more memory than the steps to them.
+BLOCK_BYTES, PIECE_BYTES = 8_000_000, 1_000_000
 #: Contexts of so many blocks make one part; a small corpus has LEAST_PARTS.
-BLOCKS_PER_PART, LEAST_PARTS = 4, 128
+BLOCKS_PER_PART, LEAST_PARTS = 2, 128
 SPACE = 0x20
 ORDER = 6
 SYMBOLS = 256
@@ -68,11 +69,11 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
     ends, trained = ends or 0, trained or 0
     parts = parts or max(LEAST_PARTS, n_blocks // BLOCKS_PER_PART)
     spelled = blocks.select("block", "held_out", "text", "sizes")
-    words = saved(_by_part(spelled, _word_keys, parts).applyInArrow(_count_words, COUNTED), "word-counts")
+    words = saved(_by_part(spelled, _word_keys, True, parts).applyInArrow(_count_words, COUNTED), "word-counts")
     total, distinct = trained + ends, (words.agg(F.sum("known")).first()[0] or 0) + (ends > 0)
     smoothed = float(np.log10(total + 0.1 * (distinct + 1)))
     low = docs.sparkSession.sparkContext.broadcast(_low_orders(blocks))
-    chances = _by_part(spelled, _byte_keys(order), parts).applyInArrow(_count_contexts(low, order), COUNTED)
+    chances = _by_part(spelled, _byte_keys(order), False, parts).applyInArrow(_count_contexts(low, order), COUNTED)
     counted = words.withColumn("words", F.lit(True)).unionByName(chances.withColumn("words", F.lit(False)))
     scored = (
         blocks.select("block", "ids", "held_out", "text", "sizes").groupBy("block")
@@ -92,7 +93,7 @@ def language_model_scores(docs: DataFrame, held_out: str, id_column: str = "doc_
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents in blocks: their spelled texts, and the counts of their short contexts."""
-    for batch in batches:
+    for batch in _joined(batches):
         for row, data, offsets in slices(batch.column(2), BLOCK_BYTES):
             n = len(offsets) - 1
             text, sizes, words = _spell(LOWER[data], offsets)
@@ -111,6 +112,19 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["block", "ids", "held_out", "text", "sizes", "keys", "counts", "ends", "words"])
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together until the next one could make more than a block."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _spell(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in a row, their sizes and numbers of words: a space after each word, and one more, an empty word, as the end."""
     starts, ends, first = word_spans(data, offsets)
@@ -145,49 +159,63 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-# What is counted: a number for each place of a text, the place, and the number by which it is dealt to a part.
-
-
-def _word_keys(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each word, at the space after it."""
+def _word_keys(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the place of the space after it."""
     space = text == SPACE
     fresh = np.concatenate(([True], space[:-1]))
     starts, ends = np.flatnonzero(~space & fresh), np.flatnonzero(space & ~fresh)
-    keys = hash_spans(text, starts, ends)
-    return keys, ends, keys
+    return hash_spans(text, starts, ends), ends
 
 
 def _byte_keys(order: int):
-    """Each byte with its context; contexts that end in the same three bytes go to one part."""
+    """Each byte with its context, and its place."""
+    return lambda text, sizes: (_last_bytes(text, sizes, order), np.arange(len(text)))
 
-    def keys(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = _last_bytes(text, sizes, order)
-        return found, np.arange(len(text)), found >> np.uint64(8) & np.uint64(0xFFFFFF)
 
-    return keys
+def _pieces(text: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Whole texts of about PIECE_BYTES at a time: which they are, their bytes and sizes."""
+    ends = np.cumsum(sizes)
+    first = 0
+    while first < len(sizes):
+        begin = ends[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + PIECE_BYTES, side="right")))
+        yield slice(first, last), text[begin:ends[last - 1]], sizes[first:last]
+        first = last
+
 
+def _different(keys: list[np.ndarray]) -> np.ndarray:
+    ordered = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
+    return ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
 
-def _dealt(keys: np.ndarray, dealt_by: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys in the order of their parts, those parts, and where each given key is among them."""
-    different, at, number = np.unique(keys, return_index=True, return_inverse=True)
-    part = (mix(dealt_by[at] + np.uint64(1)) % np.uint64(parts)).astype(np.int32)
+
+def _dealt(keys: np.ndarray, words: bool, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of different keys by part, and those parts. Contexts that end in the same three bytes are together."""
+    dealt_by = keys if words else keys >> np.uint64(8) & np.uint64(0xFFFFFF)
+    part = (mix(dealt_by + np.uint64(1)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return different[order], part[order], place[number]
+    return order, part[order]
 
 
-def _by_part(blocks: DataFrame, keys_of, parts: int):
+def _by_part(blocks: DataFrame, keys_of, words: bool, parts: int):
     """The different keys of each block with their training counts, grouped by part."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held_out, text, sizes in zip(*batch.columns):
                 text, sizes = unpacked(text.as_py(), "u1"), unpacked(sizes.as_py(), "<i8")
-                training = np.repeat(~held_out.values.to_numpy(zero_copy_only=False), sizes)
-                keys, at, dealt_by = keys_of(text, sizes)
-                keys, part, place = _dealt(keys, dealt_by, parts)
-                counts = np.bincount(place[training[at]], minlength=len(part)).astype("<u4")
+                training = ~held_out.values.to_numpy(zero_copy_only=False)
+                learnt, others = [], []
+                for which, piece, lengths in _pieces(text, sizes):
+                    keys, at = keys_of(piece, lengths)
+                    learn = np.repeat(training[which], lengths)[at]
+                    learnt.append(np.unique(keys[learn], return_counts=True))
+                    others.append(_different([keys[~learn]]))
+                keys = _different([*others, *(k for k, _ in learnt)])
+                counts = np.zeros(len(keys), "<u4")
+                for k, n in learnt:
+                    counts[np.searchsorted(keys, k)] += n.astype("<u4")
+                order, part = _dealt(keys, words, parts)
+                keys, counts = keys[order], counts[order]
                 edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
                 groups = list(zip(edges[:-1], edges[1:]))
                 yield pa.RecordBatch.from_arrays([
@@ -224,8 +252,8 @@ def _count_words(table: pa.Table) -> pa.Table:
 
 def chance(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Chance of a byte seen n times among `total` of `kinds` different ones; an unseen byte has that of an escape times `shorter`."""
-    all_of_them = np.maximum(total + kinds, 1)
-    return np.where(n > 0, n / all_of_them, np.where(kinds > 0, kinds / all_of_them, 1) * shorter)
+    twice = 2 * np.maximum(total, 1)
+    return np.where(n > 0, (2 * n - 1) / twice, np.where(kinds > 0, kinds / twice, 1) * shorter)
 
 
 class LowOrders:
@@ -301,7 +329,10 @@ def _count_contexts(low, order: int):
 
     def count(table: pa.Table) -> pa.Table:
         keys, seen, number, ends = _added_up(table)
-        return _returned(table, byte_chances(keys, seen, low.value, order).astype("<f4")[number], ends, 0)
+        # The last of four bytes is rounded away: it hardly compresses and changes a score by less than a hundred-thousandth.
+        bits = byte_chances(keys, seen, low.value, order).astype("<f4").view("<u4")
+        rounded = (bits + np.uint32(0x80)) & np.uint32(0xFFFFFF00)
+        return _returned(table, rounded.view("<f4")[number], ends, 0)
 
     return count
 
@@ -312,22 +343,31 @@ def _score_documents(parts: int, order: int):
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
         text, sizes = unpacked(block["text"][0].as_py(), "u1"), unpacked(block["sizes"][0].as_py(), "<i8")
         rows = counted.sort_by("part").select(["words", "found"]).to_pylist()
-        document = np.repeat(np.arange(len(sizes)), sizes)
-
-        def found(words: bool, kind: str, keys_of) -> tuple[np.ndarray, np.ndarray]:
-            keys, at, dealt_by = keys_of(text, sizes)
-            values = np.concatenate([np.zeros(0, kind), *(unpacked(r["found"], kind) for r in rows if r["words"] == words)])
-            return document[at], values[_dealt(keys, dealt_by, parts)[2]]
 
-        of_word, seen = found(True, "<u8", _word_keys)
-        of_byte, chances = found(False, "<f4", _byte_keys(order))
-        n = len(sizes)
+        def sums(words: bool, kind: str, keys_of, *values_of) -> list[np.ndarray]:
+            """For each document, the sums of some values of what was found for its keys."""
+            pieces = []
+            for which, piece, lengths in _pieces(text, sizes):
+                keys, at = keys_of(piece, lengths)
+                document = np.repeat(np.arange(which.start, which.stop), lengths)[at]
+                pieces.append((document.astype(np.int32), *np.unique(keys, return_inverse=True)))
+            keys = _different([k for _, k, _ in pieces])
+            values = np.zeros(len(keys), kind)
+            values[_dealt(keys, words, parts)[0]] = np.concatenate(
+                [np.zeros(0, kind), *(unpacked(r["found"], kind) for r in rows if r["words"] == words)]
+            )
+            totals = [np.zeros(len(sizes)) for _ in values_of]
+            for document, k, number in pieces:
+                found = values[np.searchsorted(keys, k)]
+                for total, value_of in zip(totals, values_of):
+                    total += np.bincount(document, value_of(found)[number], minlength=len(sizes))
+            return totals
+
+        n_tokens, n_known, logs = sums(True, "<u8", _word_keys, np.ones_like, lambda n: n > 0, lambda n: np.log10(n + 0.1))
+        chances, = sums(False, "<f4", _byte_keys(order), lambda c: np.log10(c.astype(np.float64)))
         return pa.table({
             "id": block["ids"].combine_chunks().flatten(), "held_out": block["held_out"].combine_chunks().flatten(),
-            "n_tokens": np.bincount(of_word, minlength=n).astype(np.int64),
-            "n_known": np.bincount(of_word, seen > 0, minlength=n).astype(np.int64),
-            "logs": np.bincount(of_word, np.log10(seen + 0.1), minlength=n),
-            "score": np.bincount(of_byte, np.log10(chances.astype(np.float64)), minlength=n),
+            "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "logs": logs, "score": chances,
         })
 
     return score

@@ -212,10 +212,10 @@ def ppm_chances(seen, before, order):
     chances, excluded, escape = np.zeros(256), set(), 1.0
     for length in range(order, -1, -1):
         after = {s: n for s, n in seen.get(before[len(before) - length:], {}).items() if s not in excluded}
-        total = sum(after.values()) + len(after)
+        total = sum(after.values())
         for symbol, n in after.items():
-            chances[symbol] = escape * n / total
-        escape *= len(after) / total if after else 1
+            chances[symbol] = escape * (n - 0.5) / total
+        escape *= len(after) / 2 / total if after else 1
         excluded |= set(after)
     for symbol in set(range(256)) - excluded:
         chances[symbol] = escape / (256 - len(excluded))
