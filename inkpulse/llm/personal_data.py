@@ -27,6 +27,8 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
+# A character that each kind must hold: far faster to look for than the pattern.
+MARKS = ("@", ".", "", "+")
 TERM = "term"
 
 LETTER = r"[\p{L}\p{M}\p{N}_]"
@@ -34,8 +36,11 @@ TERM_PATTERN = LETTER + "{2,}"
 SPAN = "array<struct<start:int,`order`:int,`end`:int,kind:string,value:string>>"
 
 
-def matches(text: Column, pattern: Column, order: int, kind: str) -> Column:
-    """All leftmost, non-overlapping matches of a pattern with their places in code points."""
+def matches(text: Column, pattern: Column, order: int, kind: str, mark: str = "") -> Column:
+    """All leftmost, non-overlapping matches of a pattern with their places in code points.
+
+    Texts without the mark are known to have none.
+    """
     between = F.split(text, pattern, -1)
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -48,9 +53,8 @@ def matches(text: Column, pattern: Column, order: int, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(SPAN).alias("spans"))
 
     pairs = F.transform(hits, lambda value, i: F.struct(F.get(between, i).alias("before"), value.alias("value")))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(
-        F.array().cast(SPAN)
-    )
+    has_any = F.contains(text, F.lit(mark)) & F.regexp_like(text, pattern)
+    return F.when(has_any, F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(F.array().cast(SPAN))
 
 
 def digits(value: Column) -> Column:
@@ -72,7 +76,8 @@ def passes_luhn(number: Column) -> Column:
 def pattern_spans(text: Column) -> Column:
     """Spans of the four kinds in a text, by start and then kind."""
     email, ip, card, phone = (
-        matches(text, F.lit(p), i, kind) for i, (kind, p) in enumerate(zip(KINDS, (EMAIL, IP, CARD, PHONE)))
+        matches(text, F.lit(p), i, kind, mark)
+        for i, (kind, p, mark) in enumerate(zip(KINDS, (EMAIL, IP, CARD, PHONE), MARKS))
     )
     return F.array_sort(F.concat(
         email,
@@ -94,28 +99,33 @@ def personal_data(docs: DataFrame, disclosure: float = 0.8, id_column: str = "do
 
     Terms are words of two or more letters and digits outside the personal data.
     A term must occur with the entity in texts that differ in more than a phrase
-    around it, so copies of one text are no evidence.
+    around it, so copies of one text are no evidence. docs is read several times:
+    save it first if it is costly to make.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    rows = saved(
-        texts.withColumn("base", pattern_spans(F.col("text"))).withColumn("row", F.monotonically_increasing_id()),
-        "personal-data",
-    )
-    words = rows.select("row", _terms().alias("words"))
-    revealing = saved(_revealing_terms(rows, words, disclosure), "revealing-terms")
-    # Saved tables have a known size: Spark broadcasts small ones and leaves the texts where they are.
-    found = saved(
-        words.select("row", F.explode("words").alias("term")).join(revealing, "term")
-        .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("terms")),
-        "terms-of-texts",
-    )
-    pattern = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), "terms", F.lit(rf")(?!{LETTER})"))
-    more = F.when(F.col("terms").isNotNull(), matches(_masked(), pattern, len(KINDS), TERM)).otherwise(F.array().cast(SPAN))
-    complete = rows.join(found, "row", "left").withColumn("spans", F.array_sort(F.concat("base", more)))
+    texts = texts.withColumn("row", F.unhex(F.md5("text")))
+    revealing = saved(_revealing_terms(texts, disclosure), "revealing-terms")
+    if revealing.isEmpty():
+        complete = _with_base(texts).withColumn("spans", F.col("base"))
+    else:
+        # Saved tables have a known size: Spark broadcasts small ones and leaves the texts where they are.
+        found = saved(
+            _with_base(texts).select("row", F.explode(_terms()).alias("term")).join(revealing, "term")
+            .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("terms")),
+            "terms-of-texts",
+        )
+        pattern = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), "terms", F.lit(rf")(?!{LETTER})"))
+        more = F.when(F.col("terms").isNotNull(), matches(_masked(), pattern, len(KINDS), TERM)).otherwise(F.array().cast(SPAN))
+        complete = _with_base(texts.join(found, "row", "left")).withColumn("spans", F.array_sort(F.concat("base", more)))
     return complete.select(F.col("id").alias(id_column), "base", "spans",
                            F.when(F.size("spans") > 0, _sanitised()).alias("sanitised"))
 
 
+def _with_base(texts: DataFrame) -> DataFrame:
+    """Texts with their personal data. Finding it again costs less than a second copy of all texts on disk."""
+    return texts.withColumn("base", pattern_spans(F.col("text")))
+
+
 def _masked() -> Column:
     """The text with spaces in place of its personal data, as long as before."""
     text = F.col("text")
@@ -135,44 +145,59 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(_masked()), F.lit(TERM_PATTERN), F.lit(0)))
 
 
-def _revealing_terms(rows: DataFrame, words: DataFrame, disclosure: float) -> DataFrame:
-    """Terms that give an entity away."""
-    with_words = rows.filter(F.size("base") > 0).select("row", "base", _terms().alias("words"))
-    entities = with_words.select(
-        "row", "words", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")
+def _revealing_terms(texts: DataFrame, disclosure: float) -> DataFrame:
+    """Terms that give an entity away. Texts are known by their hash (row), so equal ones are one text."""
+    places = saved(
+        _with_base(texts).select("row", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")),
+        "entity-places",
+    )
+    # What occurs in a single text has no second one as evidence. Entities that are always
+    # together, as in copies of a list, have the same terms: one stands for all.
+    of_entity = saved(
+        places.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"),
+                                     F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("rows"))
+        .filter("with_entity > 1").groupBy("with_entity", "rows").agg(F.min("entity").alias("entity")),
+        "entities",
     )
-    # What occurs in a single text has no second one as evidence.
-    of_entity = saved(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).filter("with_entity > 1"), "entities")
     if of_entity.isEmpty():
         return of_entity.select(F.col("entity").alias("term"))
-    repeated = saved(entities.join(of_entity.select("entity"), "entity"), "entity-texts")
-    together = repeated.select("row", "entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("both"), F.min("row").alias("first")
-    ).filter("both > 1")
-    candidates = saved(together, "term-candidates")
+    entities = places.join(of_entity, "entity").groupBy("row", "entity").agg(F.count(F.lit(1)).alias("copies"))
+    entities = saved(entities, "entity-texts")
+    # The words of each text are written once, however many entities it has.
+    known = saved(
+        _with_base(texts.join(entities.select("row").distinct(), "row", "left_semi"))
+        .select("row", _terms().alias("words")).dropDuplicates(["row"]),
+        "entity-words",
+    )
+    candidates = saved(
+        entities.join(known, "row").select("row", "entity", "copies", F.explode("words").alias("term"))
+        .groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.min("row").alias("first")).filter("both > 1"),
+        "term-candidates",
+    )
     # While the candidates are small enough to broadcast, Spark drops all other words before the
     # shuffle; beyond that, one row per word and task is moved.
     of_term = (
-        words.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-        .join(candidates.select("term"), "term", "left_semi")
+        _with_base(texts).select(F.explode(_terms()).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+        .join(candidates.select("term").distinct(), "term", "left_semi")
     )
-    total = F.log(F.lit(float(rows.count())))
+    total = F.log(F.lit(float(texts.count())))
     information = total - F.log("with_entity")
     mutual = F.log("both") + total - F.log("with_entity") - F.log("with_term")
     telling = saved(
         candidates.join(of_entity, "entity").join(of_term, "term")
         .filter((information > 0) & (mutual >= F.lit(disclosure) * information))
-        .select("entity", "term", "first"),
+        .groupBy("entity", "first").agg(F.collect_list("term").alias("terms")),
         "telling-terms",
     )
     # Copies of one text are all like the first; if any text is not, there are two independent ones.
-    firsts = saved(
-        repeated.select("entity", F.col("row").alias("first"), F.col("words").alias("known")).join(telling, ["entity", "first"]),
-        "first-texts",
+    compared = (
+        entities.join(telling, "entity").filter(F.col("row") != F.col("first"))
+        .groupBy("row", "first").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
     )
-    others = repeated.select("row", "entity", "words", F.explode("words").alias("term"))
+    firsts = known.select(F.col("row").alias("first"), F.col("words").alias("known"))
     return (
-        others.join(firsts, ["entity", "term"]).filter(F.col("row") != F.col("first"))
+        compared.join(known, "row").join(firsts, "first")
+        .select("words", "known", F.explode(F.array_intersect("terms", "words")).alias("term"))
         .filter(_differs()).select("term").distinct()
     )
 
