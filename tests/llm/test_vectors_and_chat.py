@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from inkpulse.llm.chat import rotated_dialogues
@@ -54,3 +56,54 @@ def test_parts_follow_the_rank_and_begin_with_what_was_said(spark):
     said = [line for line in later.dialogue.replace("<|end|>", "").split("\n") if line and not line.startswith("<|")]
     assert said == ["be kind", *(f"turn{i}." if i % 2 == 0 else f"b: turn{i}." for i in range(17, 30))]
     assert [later.dialogue[s.start:s.end] for s in later.learnt] == [f"turn{i}.<|end|>\n" for i in range(20, 30, 2)]
+
+
+def plainly_rendered(rows, size, repeated):
+    """All dialogues of a list of turns, part by part in plain Python."""
+    dialogues = {}
+    for conversation, turn, speaker, text in set(rows):
+        if conversation is not None:
+            dialogues.setdefault(conversation, []).append((turn is None, turn or 0, speaker or "", text or "", speaker))
+    rendered = {}
+    for conversation, turns in dialogues.items():
+        turns.sort(key=lambda t: t[:4])
+        for begin in range(0, len(turns), size):
+            told = [i for i in range(begin) if turns[i][4] == "system"]
+            context = sorted({*told[:1], *told[-1:], *range(max(0, begin - repeated), begin)})
+            fresh = range(begin, min(begin + size, len(turns)))
+            for speaker in {turns[i][4] for i in fresh} - {None, "system"}:
+                dialogue, learnt = "", []
+                for i in [*context, *fresh]:
+                    who, text = turns[i][4], turns[i][3]
+                    dialogue += {speaker: "<|assistant|>\n", "system": "<|system|>\n"}.get(who, f"<|user|>\n{who or 'unknown'}: ")
+                    if who == speaker and i >= begin:
+                        learnt.append((len(dialogue), len(dialogue) + len(text) + len("<|end|>\n")))
+                    dialogue += text + "<|end|>\n"
+                rendered[conversation, speaker, begin // size] = (len(fresh), dialogue, learnt)
+    return rendered
+
+
+def test_dialogues_match_a_plain_renderer(spark):
+    rng = random.Random(5)
+    # Made-up turns: short and long dialogues, silent stretches, odd and repeated rows.
+    rows = [(c, rng.choice([None, *range(3 * n)]), rng.choice(["system", "ann", "bob", None, "cem"] if t < n / 2 else ["system", "ann"]),
+             rng.choice(["", None, "héllo 🙂", f"turn {t}"]))
+            for c, n in ((1, 3), (2, 10), (3, 11), (4, 150), (None, 5)) for t in range(n)]
+    rows += rows[:20] + [(5, t, "system", f"scene {t}") for t in range(25)] + [(5, 25, "ann", "at last")]
+    rows = [(c, t, s, x or "") for c, t, s, x in rows]
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string").repartition(5)
+    got = {(r.conv_id, r.perspective, r.part): (r.turns, r.dialogue, [tuple(s) for s in r.learnt])
+           for r in rotated_dialogues(table, turns_per_part=10, repeated_turns=4).collect()}
+    assert got == plainly_rendered(rows, 10, 4)
+
+
+def test_output_grows_with_the_number_of_turns(spark):
+    def characters(n):
+        turns = spark.range(n).selectExpr("1 as conv_id", "id as turn", "if(id % 2 = 0, 'system', concat('s', id)) as role", "'x' as text")
+        return sum(len(r.dialogue) for r in rotated_dialogues(turns, turns_per_part=10, repeated_turns=2).collect())
+
+    assert characters(800) < 2.2 * characters(400)
+
+
+def test_no_turns_give_no_dialogues(spark):
+    assert rotated_dialogues(spark.createDataFrame([], "conv_id int, turn int, role string, text string")).isEmpty()
