@@ -123,12 +123,18 @@ def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.select(F.col("id").alias("user_id"), "email", "username")
 
 
+PROJECT_ALIAS_SQL = "SELECT id AS user_id, email, username FROM blog_accounts"
+
+
 def project_struct_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each article's id with the nested author.id."""
     articles = read_table(use_utc(spark), tables_dir, "articles")
     return articles.select(F.col("_id").alias("post_id"), F.col("author.id").alias("author_id"))
 
 
+PROJECT_STRUCT_FIELD_SQL = "SELECT _id AS post_id, author.id AS author_id FROM blog_articles"
+
+
 def filter_unexpired(spark: SparkSession, tables_dir: str,
                      as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Sessions expiring strictly after the instant."""
@@ -142,6 +148,12 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.event_counts_post(t.events).join(authored, "post_id")
 
 
+JOIN_INNER_SQL = f"""
+SELECT c.post_id, c.views, c.likes, c.shares, a.author.id AS author_id
+FROM ({views.EVENT_COUNTS_POST_SQL}) c JOIN blog_articles a ON a._id = c.post_id
+"""
+
+
 def join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every article with its post counts, null where it has no events."""
     t = read_tables(use_utc(spark), tables_dir)
@@ -150,6 +162,12 @@ def join_left(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_id", "post_id")
 
 
+JOIN_LEFT_SQL = f"""
+SELECT a._id AS post_id, a.commentsCount, c.views, c.likes, c.shares
+FROM blog_articles a LEFT JOIN ({views.EVENT_COUNTS_POST_SQL}) c ON c.post_id = a._id
+"""
+
+
 def unnest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tag element; null or empty tag arrays give none."""
     articles = read_table(use_utc(spark), tables_dir, "articles")
@@ -173,6 +191,13 @@ def agg_sum(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAUL
     return _tag_scores(spark, tables_dir, as_of).groupBy("tag").agg(F.sum("score").alias("total"))
 
 
+AGG_SUM_SQL = f"""
+SELECT tag, sum(score) AS total
+FROM (SELECT unnest(tags) AS tag, score FROM ({views.POST_SCORES_SQL}))
+GROUP BY tag
+"""
+
+
 def agg_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment rows per author, null author included."""
     return views.comment_counts_made(read_table(use_utc(spark), tables_dir, "comments"))
@@ -183,6 +208,13 @@ def agg_avg(spark: SparkSession, tables_dir: str, as_of: datetime | str = DEFAUL
     return _tag_scores(spark, tables_dir, as_of).groupBy("tag").agg(F.avg("score").alias("mean"))
 
 
+AGG_AVG_SQL = f"""
+SELECT tag, avg(score) AS mean
+FROM (SELECT unnest(tags) AS tag, score FROM ({views.POST_SCORES_SQL}))
+GROUP BY tag
+"""
+
+
 def agg_count_distinct(spark: SparkSession, tables_dir: str,
                        as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Exact distinct user ids among unexpired sessions."""
@@ -248,3 +280,11 @@ def fn_timestamp_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = format_ts("createdAt")
     return articles.select(F.col("_id").alias("post_id"), text.alias("created_text"),
                            parse_ts(text).alias("parsed"))
+
+
+FN_TIMESTAMP_TEXT_SQL = """
+SELECT _id AS post_id,
+       strftime(createdAt AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS created_text,
+       date_trunc('second', createdAt) AS parsed
+FROM blog_articles
+"""

@@ -91,12 +91,22 @@ def test_tag_suggestions_recover_hidden_tags(spark, sf_dir):
 def test_reader_segments_cover_every_active_account(spark, sf_dir):
     t = read_tables(spark, sf_dir)
     segments = models.reader_segments(t.events, t.comments, t.accounts, k=4)
-    active = t.events.filter(F.col("user_id").isNotNull()).select(F.col("user_id")).distinct()
+    active = t.events.select("user_id").union(t.comments.select("author.id")).distinct()
     known = active.join(t.accounts.select(F.col("id").alias("user_id")), "user_id")
     assert segments.count() == known.count()
+    written = t.comments.join(t.accounts, F.col("author.id") == F.col("id"), "left_semi")
+    assert segments.agg(F.sum("comments")).first()[0] == written.count()
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_accounts_that_only_comment_have_a_segment(spark, sf_dir):
+    t = read_tables(spark, sf_dir)
+    writer = t.comments.join(t.accounts, F.col("author.id") == F.col("id")).select("id").first().id
+    silent = t.events.filter(~F.col("user_id").eqNullSafe(writer))
+    row = models.reader_segments(silent, t.comments, t.accounts).filter(F.col("user_id") == writer).first()
+    assert row.views == 0 and row.comments == t.comments.filter(F.col("author.id") == writer).count()
+
+
 def test_view_forecast_of_a_week_that_is_known(spark, sf_dir):
     t = read_tables(spark, sf_dir)
     as_of = F.lit("2025-12-20 00:00:00").cast("timestamp")
