@@ -115,19 +115,3 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     keys = rows.select(key).filter(F.col(key).isNotNull()).distinct()
     matched = table.join(F.broadcast(keys), key)
     return rows.join(matched, key, "left")
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str | list[str],
-                  how: str = "left", salts: int = 8) -> DataFrame:
-    """Join many rows to a table holding one row per key, spreading hot keys.
-
-    Each row gets a salt from a hash of its spread_by columns and the table is
-    repeated once per salt, so the rows of a single hot key (a viral post, an
-    automated reader) are joined by `salts` tasks instead of one. Every salt
-    sees a full copy of the table row, so the result does not depend on which
-    salt a row gets.
-    """
-    spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_rows.join(salted_table, [key, "_salt"], how).drop("_salt")

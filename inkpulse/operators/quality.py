@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkpulse.functions.columns import kind_counts, salted_lookup
+from inkpulse.functions.columns import kind_counts
 from inkpulse.schemas import COUNTED_KINDS
 
 
@@ -47,15 +47,12 @@ def classify_events(events: DataFrame, articles: DataFrame, accounts: DataFrame)
     """Every distinct event with a status: the first failed check, or 'ok'.
 
     Checks in order: null post, unknown post, kind not counted, non-null user
-    unknown. Both lookups are salted joins, so the viral post's and the
-    automated reader's events are checked by several tasks.
+    unknown. Adaptive execution splits the viral post's and the automated
+    reader's events over several tasks.
     """
     posts = articles.select(F.col("_id").alias("post_id"), F.lit(True).alias("_known_post"))
     users = accounts.select(F.col("id").alias("user_id"), F.lit(True).alias("_known_user"))
-    unique = event_dedup(events)
-    checked = salted_lookup(
-        salted_lookup(unique, posts, "post_id", "event_id"), users, "user_id", "event_id"
-    )
+    checked = event_dedup(events).join(posts, "post_id", "left").join(users, "user_id", "left")
     status = (
         F.when(F.col("post_id").isNull(), "null_post")
         .when(F.col("_known_post").isNull(), "unknown_post")

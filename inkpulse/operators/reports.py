@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkpulse.functions.columns import by_tag, look_up, now, salted_lookup, top_k, zero_if_null
+from inkpulse.functions.columns import by_tag, look_up, now, top_k, zero_if_null
 from inkpulse.operators.views import comment_counts_received, event_counts_author
 
 
@@ -63,12 +63,12 @@ def active_users(accounts: DataFrame, sessions: DataFrame,
                  as_of: datetime | str | None = None) -> DataFrame:
     """One row per unexpired session of a known account, with its email and username.
 
-    The lookup is salted, so an account holding a large share of all sessions
-    is joined by several tasks.
+    Adaptive execution splits the sessions of an account that holds a large
+    share of them over several tasks.
     """
     live = unexpired(sessions, as_of).select("user_id", "expires_at")
     known = accounts.select(F.col("id").alias("user_id"), "email", "username")
-    return salted_lookup(live, known, "user_id", ["user_id", "expires_at"], how="inner").select(
+    return live.join(known, "user_id").select(
         "user_id", "email", "username", F.col("expires_at").alias("expiration_time")
     )
 

@@ -4,8 +4,9 @@ and answer global top-k reports with a partial top-k instead of a full sort."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from inkpulse.operators import profiles, reports, views as view_ops
+from inkpulse.operators import profiles, quality, reports, views as view_ops
 from inkpulse.plans import analytics, views
 from inkpulse.plans import reports as report_jobs
 from inkpulse.sources.tables import read_tables
@@ -73,3 +74,42 @@ def test_expiry_filter_reaches_the_scan(spark, sf_dir):
 def test_reports_take_their_size(spark, small_dir, scratch_dir):
     assert report_jobs.top_tags(spark, small_dir, results=scratch_dir, k=3).count() == 3
     assert report_jobs.top_users(spark, small_dir, results=scratch_dir, k=4).count() == 4
+
+
+@pytest.fixture()
+def small_skew(spark):
+    """Settings under which a test's few rows count as a skewed partition of a large join."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_a_hot_account_is_joined_by_several_tasks(spark, small_skew):
+    accounts = spark.range(1000).selectExpr("cast(id as string) as id", "'e' as email", "'n' as username")
+    sessions = spark.range(0, 40_000, 1, 16).selectExpr(
+        "if(id % 2 = 0, '7', cast(id % 1000 as string)) as user_id",
+        "timestamp '2026-02-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) as expires_at")
+    rows = reports.active_users(accounts, sessions, "2026-01-01").withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 40_000
+    assert len({r.task for r in rows if r.user_id == "7"}) >= 4
+
+
+def test_a_hot_reader_is_checked_by_several_tasks(spark, small_skew):
+    articles = spark.range(500).selectExpr("concat('p', id) as _id")
+    accounts = spark.range(1000).selectExpr("cast(id as string) as id")
+    events = spark.range(0, 40_000, 1, 16).selectExpr(
+        "id as event_id", "concat('p', id % 500) as post_id", "'view' as kind",
+        "if(id % 2 = 0, '7', cast(id % 1000 as string)) as user_id")
+    rows = quality.classify_events(events, articles, accounts).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 40_000 and {r.status for r in rows} == {"ok"}
+    assert len({r.task for r in rows if r.user_id == "7"}) >= 4
