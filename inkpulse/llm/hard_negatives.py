@@ -179,7 +179,8 @@ def search(index: VectorIndex, blocks: DataFrame, anchors: DataFrame, same_label
     asked = visits.groupBy("leaf", "part", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group")).agg(
         F.collect_list(F.struct("id", "label", "vector", "window", "low", "high")).alias("asked")
     )
-    return map_texts(asked.join(blocks, ["leaf", "part"]).select("asked", "rows"), compare, HIT)
+    # Files of whole steps are a small part of what their vectors take in memory, so Spark would broadcast them by file size.
+    return map_texts(asked.join(blocks.hint("merge"), ["leaf", "part"]).select("asked", "rows"), compare, HIT)
 
 
 def best(hits: DataFrame, k: int) -> DataFrame:
@@ -225,9 +226,9 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     windows = near.filter(F.ceil(low) <= F.floor(high)).groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct(
         F.col("rank").alias("window"), F.ceil(low).cast("double").alias("low"), F.floor(high).cast("double").alias("high")
     )).alias("windows"))
-    found = best(search(index, blocks, asked.join(windows, "id"), False, negatives), negatives)
+    found = best(search(index, blocks, asked.hint("merge").join(windows, "id"), False, negatives), negatives)
     return found.select("anchor_id", "window", "rank", F.col("id").alias("negative_id"), F.col("score").alias("negative_score")).join(
         near.select("anchor_id", F.col("rank").alias("window"), F.col("id").alias("positive_id"),
-                    F.col("score").alias("positive_score")),
+                    F.col("score").alias("positive_score")).hint("merge"),
         ["anchor_id", "window"],
     ).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -52,6 +52,12 @@ def test_equal_to_all_inner_products(spark, rows):
         assert sorted(map(tuple, got.collect())) == expected and expected
 
 
+def test_vectors_are_never_broadcast(spark, rows):
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    plan = hard_negatives(vectors, vectors.filter("vec_id % 50 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_few_or_no_rows(spark, rows):
     for some in ([], rows[:1], rows[3400:3408], rows[:6]):
         vectors = spark.createDataFrame(some, SCHEMA)
