@@ -66,6 +66,15 @@ def test_like_propensity_beats_chance(spark, sf_dir):
     assert scored.filter((F.col("like_probability") < 0) | (F.col("like_probability") > 1)).count() == 0
 
 
+def test_like_propensity_is_scored_without_another_pass_over_the_log(spark, sf_dir):
+    t = read_tables(spark, sf_dir)
+    scored, _ = models.like_propensity(t.events, t.articles)
+    assert not any("engagement_events" in path for path in scored.inputFiles())
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    viewed = t.events.filter("kind = 'view' AND user_id IS NOT NULL AND post_id IS NOT NULL").select("user_id", "post_id").distinct()
+    assert scored.count() == viewed.count() == scored.join(viewed, ["user_id", "post_id"]).count()
+
+
 def test_recommendations_exclude_engaged_articles(spark, sf_dir):
     t = read_tables(spark, sf_dir)
     recs = models.article_recommendations(t.events, t.articles, k=5)
