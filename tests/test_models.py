@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkpulse.operators import models
+from inkpulse.operators.factors import best_unseen
 from inkpulse.sources.tables import read_tables
 
 
@@ -83,6 +84,19 @@ def test_recommendations_exclude_engaged_articles(spark, sf_dir):
     assert recs.groupBy("user_id").agg(F.max("rank").alias("k")).filter("k > 5").count() == 0
 
 
+def test_best_unseen_items_equal_all_products(spark):
+    rng = np.random.default_rng(4)
+    readers, items = rng.standard_normal((60, 4)), rng.standard_normal((900, 4)) * rng.pareto(1.5, (900, 1))
+    items[500:520] = items[0]
+    seen = {(u, int(i)) for u in range(1, 60) for i in rng.integers(0, 900, 5)} | {(7, i) for i in range(893)}
+    tables = [spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(x)], "id int, features array<float>") for x in (readers, items)]
+    got = {(r.u, r["rank"]): r.i for r in best_unseen(*tables, spark.createDataFrame(sorted(seen), "u int, i int"), 10, block_items=50).collect()}
+    scores = readers.astype(np.float32).astype(float) @ items.astype(np.float32).astype(float).T
+    for u, row in enumerate(scores.round(9)):
+        new = [i for i in np.lexsort((np.arange(900), -row)) if (u, i) not in seen][:10]
+        assert [got.get((u, n + 1)) for n in range(len(new))] == new and (u, len(new) + 1) not in got
+
+
 def test_tag_suggestions_recover_hidden_tags(spark, sf_dir):
     articles = read_tables(spark, sf_dir).articles
     tagged = articles.filter(F.size("tags") > 0)
