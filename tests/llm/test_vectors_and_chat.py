@@ -71,7 +71,7 @@ def plainly_rendered(rows, size, repeated):
             told = [i for i in range(begin) if turns[i][4] == "system"]
             context = sorted({*told[:1], *told[-1:], *range(max(0, begin - repeated), begin)})
             fresh = range(begin, min(begin + size, len(turns)))
-            for speaker in {turns[i][4] for i in fresh} - {None, "system"}:
+            for speaker in {t[4] for t in turns} - {None, "system"}:
                 dialogue, learnt = "", []
                 for i in [*context, *fresh]:
                     who, text = turns[i][4], turns[i][3]
@@ -97,10 +97,19 @@ def test_dialogues_match_a_plain_renderer(spark):
     assert got == plainly_rendered(rows, 10, 4)
 
 
+def test_silent_participants_get_the_whole_dialogue(spark):
+    rows = [(1, 0, "ann", "turn0."), *((1, t, "bob", f"turn{t}.") for t in range(1, 30))]
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    parts = rotated_dialogues(table, turns_per_part=10, repeated_turns=0).filter("perspective = 'ann'").orderBy("part").collect()
+    assert [p.turns for p in parts] == [10, 10, 10] and [len(p.learnt) for p in parts] == [1, 0, 0]
+    assert all(f"turn{t}." in parts[t // 10].dialogue for t in range(30))
+
+
 def test_output_grows_with_the_number_of_turns(spark):
     def characters(n):
+        """Of one participant; every second turn has a new one."""
         turns = spark.range(n).selectExpr("1 as conv_id", "id as turn", "if(id % 2 = 0, 'system', concat('s', id)) as role", "'x' as text")
-        return sum(len(r.dialogue) for r in rotated_dialogues(turns, turns_per_part=10, repeated_turns=2).collect())
+        return sum(len(r.dialogue) for r in rotated_dialogues(turns, turns_per_part=10, repeated_turns=2).collect()) / (n / 2)
 
     assert characters(800) < 2.2 * characters(400)
 
