@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from inkpulse.session import run_id
 from inkpulse.sources import storage
-from inkpulse.sources.ingest import key_bounds
+from inkpulse.sources.tables import saved_table
 
 
 def read_append_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
@@ -33,39 +33,45 @@ def append_new_events(spark: SparkSession, batch: DataFrame, table_path: str,
     """Append the events of one batch that the table does not hold yet.
 
     A batch whose progress marker exists was applied before and is skipped.
-    Otherwise the batch's copies collapse to one row per event_id, events
-    already landed (looked up only within the batch's event_id range, so
-    Parquet statistics skip older files) are removed, and the rest is written
-    sorted by event_id into a staging folder that is then published. The
-    marker is written last; a stop before it only means the batch is
-    re-checked, and finds nothing new, on the next run.
+    Otherwise the batch's copies collapse to one row per event_id and are
+    written, sorted by event_id, into a staging folder. Landed ids are only
+    compared with those of the batch (and looked up only within their range, so
+    Parquet statistics skip older files), as one late copy makes that range
+    span most of the table. Without repeated events the staged folder is
+    published as it is, else one without them. The marker is written last; a
+    stop before it only means the batch is re-checked, and finds nothing new,
+    on the next run.
     """
     marker = f"{table_path}/_progress/{batch_id}"
     if storage.exists(spark, marker):
         return 0
-    schema = batch.schema
-    bounds = key_bounds(batch, "event_id")
-    if bounds is None:
-        storage.write_text(spark, marker, "0")
-        return 0
-    landed = read_append_table(spark, table_path, schema).select("event_id").filter(
-        F.col("event_id").between(bounds[0], bounds[1])
-    )
-    fresh = (
-        batch.distinct()
-        .join(landed, "event_id", "left_anti")
-        .select(*schema.fieldNames())
-    )
+    staged, seen = _stage(batch.distinct(), table_path, batch_id)
+    written = seen["rows"]
+    if written:
+        rows = spark.read.schema(batch.schema).parquet(staged)
+        landed = read_append_table(spark, table_path, batch.schema).select("event_id").filter(
+            F.col("event_id").between(seen["first"], seen["last"])
+        )
+        # Few of them, so neither the landed ids nor the batch have to be shuffled.
+        again = saved_table(landed.join(rows.select("event_id"), "event_id", "left_semi"), "repeated-events")
+        if not again.isEmpty():
+            staged, seen = _stage(rows.join(again, "event_id", "left_anti").select(*batch.columns), table_path, batch_id)
+            written = seen["rows"]
+    if written:
+        storage.rename(spark, staged, f"{table_path}/batch-{batch_id}-{run_id()}")
+    storage.write_text(spark, marker, str(written))
+    return written
+
+
+def _stage(rows: DataFrame, table_path: str, batch_id: str) -> tuple[str, dict]:
+    """Write events where no reader looks; returns the folder, the number of rows and the first and last event_id."""
     run = run_id()
     staged = f"{table_path}/_staging/{batch_id}-{run}"
-    observed = Observation(f"appended_{run.replace('-', '_')}")
-    fresh.sortWithinPartitions("event_id").observe(
-        observed, F.count(F.lit(1)).alias("rows")
+    observed = Observation(f"staged_{run.replace('-', '_')}")
+    rows.sortWithinPartitions("event_id").observe(
+        observed, F.count(F.lit(1)).alias("rows"), F.min("event_id").alias("first"), F.max("event_id").alias("last")
     ).write.parquet(staged)
-    written = int(observed.get.get("rows", 0))
-    storage.rename(spark, staged, f"{table_path}/batch-{batch_id}-{run}")
-    storage.write_text(spark, marker, str(written))
-    return written
+    return staged, {"rows": 0} | observed.get
 
 
 def _latest_change(feed: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from inkpulse.operators import lakeops
 from inkpulse.operators.lakeops import (
     append_new_events,
     diff_snapshots,
@@ -18,11 +19,11 @@ from inkpulse.operators.lakeops import (
     read_append_table,
 )
 from inkpulse.operators.normalize import normalize_documents, normalize_timestamps
-from inkpulse.plans import lake
+from inkpulse.plans import analytics, lake
 from inkpulse.schemas import ACCOUNTS, ARTICLES, COMMENTS, EVENTS, LAKE_LAYOUT
 from inkpulse.sources.ingest import read_document_export, read_in_ranges
 from inkpulse.sources.lake import read_ndjson, read_result, refresh_snapshot, write_result
-from inkpulse.sources.tables import read_table
+from inkpulse.sources.tables import read_table, saved_table
 
 
 def as_json_rows(df):
@@ -280,3 +281,20 @@ def test_public_snapshot_leaves_no_credentials_in_the_lake(spark, odd_dir, scrat
     lake.privacy_safe_accounts_snapshot(spark, odd_dir, root)
     files = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names]
     assert files and not any(b"password_hash" in open(f, "rb").read() for f in files)
+
+
+def test_a_late_copy_does_not_shuffle_the_landed_events(spark, sf_dir, scratch_dir, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved_table(df, name)
+
+    monkeypatch.setattr(lakeops, "saved_table", watched)
+    events = read_table(spark, sf_dir, "events").distinct()
+    first, last = events.agg(F.min("event_id"), F.max("event_id")).first()
+    late = F.col("event_id").isin(first, last)
+    assert lakeops.append_new_events(spark, events.filter(F.col("event_id") != last), scratch_dir, "1") == events.count() - 1
+    assert lakeops.append_new_events(spark, events.filter(late), scratch_dir, "2") == 1
+    assert "hashpartitioning" not in plans[-1]
+    assert lakeops.read_append_table(spark, scratch_dir, events.schema).count() == events.count()
