@@ -298,3 +298,14 @@ def test_a_late_copy_does_not_shuffle_the_landed_events(spark, sf_dir, scratch_d
     assert lakeops.append_new_events(spark, events.filter(late), scratch_dir, "2") == 1
     assert "hashpartitioning" not in plans[-1]
     assert lakeops.read_append_table(spark, scratch_dir, events.schema).count() == events.count()
+
+
+def test_quarantine_writes_every_event_once(spark, odd_dir, scratch_dir):
+    status = analytics.event_quarantine(spark, odd_dir, scratch_dir)
+    folder = os.path.join(scratch_dir, os.listdir(scratch_dir)[0])
+    assert status.inputFiles() and all(folder in path for path in status.inputFiles())
+    events = read_table(spark, odd_dir, "events").distinct()
+    clean, held = (spark.read.parquet(os.path.join(folder, name)) for name in ("clean_events", "quarantined_events"))
+    assert clean.columns == events.columns and held.columns == [*events.columns, "reason"]
+    assert as_json_rows(clean.union(held.drop("reason"))) == as_json_rows(events)
+    assert held.groupBy("reason").count().collect() and held.filter("reason = 'ok'").isEmpty()
