@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkpulse.operators import models
+from inkpulse.operators.evidence import best_tags
 from inkpulse.operators.factors import best_unseen
 from inkpulse.sources.tables import read_tables
 
@@ -111,6 +112,33 @@ def test_tag_suggestions_recover_hidden_tags(spark, sf_dir):
     assert hits >= 10
 
 
+def test_best_tags_equal_a_plain_sum_for_any_cut(spark):
+    rng = np.random.default_rng(3)
+    # Made-up words and tags; "t8" and "t9" always tie.
+    prior = {f"t{n}": -float(n % 9 or 8) for n in range(10)}
+    lifts = {(f"w{w}", t): float(rng.integers(1, 9)) for w in range(40) for t in prior if t < "t8" and rng.random() < 0.5}
+    lifts |= {(f"w{w}", t): 5.0 for w in range(0, 40, 3) for t in ("t8", "t9")}
+    prior["t9"] = prior["t8"]
+    texts = {n: [f"w{w}" for w in rng.choice(60, n % 12, replace=False)] for n in range(60)}
+    weights = spark.createDataFrame([(w, t, x, prior[t]) for (w, t), x in lifts.items()], "word string, tag string, lift double, prior double")
+    rows = spark.createDataFrame(list(texts.items()), "id int, words array<string>")
+    expected = {}
+    for n, words in texts.items():
+        sums = {t: prior[t] + sum(lifts.get((w, t), 0) for w in words) for t in prior if any((w, t) in lifts for w in words)}
+        expected[n] = sorted((-score, t) for t, score in sums.items())[:3]
+    for cut in ({}, {"block_weights": 40, "group_words": 50}):
+        got = {n: [] for n in texts}
+        for r in best_tags(rows, weights, 3, **cut).collect():
+            got[r.id].append((-r.score, r.tag))
+        assert {n: sorted(found)[:3] for n, found in got.items()} == expected
+    assert best_tags(rows, weights.limit(0), 3).count() == best_tags(rows.limit(0), weights, 3).count() == 0
+
+
+def test_evidence_for_tags_is_not_shuffled_word_by_word(spark, sf_dir):
+    suggested = models.tag_suggestion(read_tables(spark, sf_dir).articles)
+    assert "hashpartitioning(word" not in suggested._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reader_segments_cover_every_active_account(spark, sf_dir):
     t = read_tables(spark, sf_dir)
     segments = models.reader_segments(t.events, t.comments, t.accounts, k=4)
