@@ -1,4 +1,7 @@
-"""Jobs that change accounts in all six tables of the lake at once."""
+"""Jobs that change accounts in all six tables of the lake at once.
+
+They write every table anew beside the one it replaces, so the lines are compressed.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +21,7 @@ from inkpulse.sources.tables import BlogTables, read_tables
 from inkpulse.sources.versions import current_version, replaced_folders, retire
 
 FOLDERS = [folder for folder, _ in LAKE_LAYOUT.values()]
+COMPRESSION = "gzip"
 
 
 def _clear_out(spark: SparkSession, root: str) -> None:
@@ -51,7 +55,8 @@ def erase_accounts(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     for table, marked in marked_for_erasure(lake_tables(spark, root, version), ids).items():
         seen = Observation(f"erased_{uuid.uuid4().hex}")
         counted = marked.observe(seen, F.count_if("removed").alias("removed"), F.count_if("cleared").alias("cleared"))
-        landed.append(write_table(spark, counted.filter("NOT removed").drop("removed", "cleared"), table, root, exact=True))
+        kept = counted.filter("NOT removed").drop("removed", "cleared")
+        landed.append(write_table(spark, kept, table, root, exact=True, compression=COMPRESSION))
         counts.append((table, seen.get["removed"], seen.get["cleared"], landed[-1].rows))
     publish(spark, root, landed, note={"erased": digest, "counts": counts}, keep_replaced=True)
     _clear_out(spark, root)

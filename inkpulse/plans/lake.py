@@ -49,23 +49,24 @@ def land(spark: SparkSession, df: DataFrame, table: str, root: str,
 
 
 def write_users_sessions(spark: SparkSession, tables_dir: str, root: str,
-                         account_columns: tuple[str, ...] | None = None) -> list[Landed]:
+                         account_columns: tuple[str, ...] | None = None, compression: str = "none") -> list[Landed]:
     accounts = read_table(spark, tables_dir, "accounts")
     if account_columns is not None:
         accounts = accounts.select(*account_columns)
-    return [write_table(spark, accounts, "users", root),
-            write_table(spark, read_table(spark, tables_dir, "sessions"), "sessions", root)]
+    return [write_table(spark, accounts, "users", root, compression=compression),
+            write_table(spark, read_table(spark, tables_dir, "sessions"), "sessions", root, compression=compression)]
 
 
-def write_articles_comments(spark: SparkSession, tables_dir: str, root: str) -> list[Landed]:
-    return [write_table(spark, normalize_documents(read_table(spark, tables_dir, name)), name, root)
+def write_articles_comments(spark: SparkSession, tables_dir: str, root: str, compression: str = "none") -> list[Landed]:
+    return [write_table(spark, normalize_documents(read_table(spark, tables_dir, name)), name, root, compression=compression)
             for name in ("articles", "comments")]
 
 
-def write_events_devices(spark: SparkSession, tables_dir: str, root: str, ranges: int = 8) -> list[Landed]:
+def write_events_devices(spark: SparkSession, tables_dir: str, root: str, ranges: int = 8,
+                         compression: str = "none") -> list[Landed]:
     events = read_in_ranges(read_table(spark, tables_dir, "events"), "event_id", ranges)
-    return [write_table(spark, events, "events", root),
-            write_table(spark, read_table(spark, tables_dir, "devices"), "devices", root)]
+    return [write_table(spark, events, "events", root, compression=compression),
+            write_table(spark, read_table(spark, tables_dir, "devices"), "devices", root, compression=compression)]
 
 
 def land_articles_comments(spark: SparkSession, tables_dir: str, root: str) -> list[Landed]:
@@ -121,10 +122,11 @@ def lake_refresh_all(spark: SparkSession, tables_dir: str, root: str | None = No
     )
 
 
-def refresh_lake(spark: SparkSession, tables_dir: str, root: str, keep_replaced: bool = False) -> list[Landed]:
+def refresh_lake(spark: SparkSession, tables_dir: str, root: str, keep_replaced: bool = False,
+                 compression: str = "none") -> list[Landed]:
     jobs = (write_users_sessions, write_articles_comments, write_events_devices)
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(job, spark, tables_dir, root) for job in jobs]
+        futures = [pool.submit(job, spark, tables_dir, root, compression=compression) for job in jobs]
         landed = [item for future in futures for item in future.result()]
     publish(spark, root, landed, keep_replaced=keep_replaced)
     return landed

@@ -33,7 +33,7 @@ RESULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists",
-                 timestamps: str = LAKE_TIMESTAMP_FORMAT) -> None:
+                 timestamps: str = LAKE_TIMESTAMP_FORMAT, compression: str = "none") -> None:
     """One UTF-8 JSON object per row, null fields written as explicit nulls."""
     (
         df.write.mode(mode)
@@ -42,6 +42,7 @@ def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists",
         .option("timestampNTZFormat", timestamps)
         .option("timeZone", "UTC")
         .option("encoding", "UTF-8")
+        .option("compression", compression)
         .json(path)
     )
 
@@ -71,10 +72,11 @@ class Landed:
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str, folder: str,
                    run: str | None = None, exact: bool = False,
-                   metrics: dict[str, Column] | None = None) -> Landed:
+                   metrics: dict[str, Column] | None = None, compression: str = "none") -> Landed:
     """Write df as JSON lines into a new folder of a table, which no reader sees yet.
 
-    Timestamps are cut to whole seconds unless exact. The line count and any further
+    Timestamps are cut to whole seconds unless exact. Readers also take files
+    written with gzip as compression, which are several times smaller. The line count and any further
     aggregates asked for are observed while writing, so the data is read once.
     """
     run = run or run_id()
@@ -83,7 +85,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, root: str, folder: str,
     rows_to_land = df if exact else normalize_timestamps(df)
     asked = [value.alias(name) for name, value in (metrics or {}).items()]
     counted = rows_to_land.observe(observed, F.count(F.lit(1)).alias("rows"), *asked)
-    write_ndjson(counted, path, timestamps=EXACT_TIMESTAMP_FORMAT if exact else LAKE_TIMESTAMP_FORMAT)
+    write_ndjson(counted, path, timestamps=EXACT_TIMESTAMP_FORMAT if exact else LAKE_TIMESTAMP_FORMAT, compression=compression)
     found = dict(observed.get)
     return Landed(folder, path, int(found.pop("rows", 0)), found)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from collections import Counter, defaultdict
 
@@ -39,7 +40,13 @@ def assert_same_tables(got, expected) -> None:
 
 
 def all_text(folder: str) -> bytes:
-    return b"".join(open(os.path.join(d, f), "rb").read() for d, _, names in os.walk(folder) for f in names)
+    """What all files hold, compressed ones unpacked."""
+    paths = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names]
+    return b"".join((gzip.open if path.endswith(".gz") else open)(path, "rb").read() for path in paths)
+
+
+def written_bytes(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
 
 
 def test_erasure_leaves_no_id_in_any_file(spark, odd_dir, scratch_dir):
@@ -67,6 +74,13 @@ def test_erasure_leaves_no_id_in_any_file(spark, odd_dir, scratch_dir):
     assert {r.table: tuple(r)[1:] for r in nobody} == again
 
 
+def test_an_erasure_writes_a_fraction_of_the_text(spark, sf_dir, scratch_dir):
+    root = f"{scratch_dir}/lake"
+    lake.refresh_lake(spark, sf_dir, root)
+    account_changes.erase_accounts(spark, root, read_tables(spark, sf_dir).accounts.filter("last_login_at IS NULL"))
+    assert 0 < 3 * written_bytes(root) < len(all_text(root))
+
+
 def test_a_stopped_erasure_is_finished_by_the_next_run(spark, small_dir, scratch_dir):
     # Steps 0 to 5 write the tables, 6 publishes them, the others take the replaced ones out of the lake.
     for step in (3, 6, 7, 10):
