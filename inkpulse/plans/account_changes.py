@@ -65,7 +65,8 @@ def erase_accounts(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
 
 def write_lake(spark: SparkSession, tables: BlogTables, root: str) -> None:
     """Publish all six tables together, timestamps as they are."""
-    publish(spark, root, [write_table(spark, df, table, root, exact=True) for table, df in tables.by_upstream_name().items()])
+    publish(spark, root, [write_table(spark, df, table, root, exact=True, compression=COMPRESSION)
+                          for table, df in tables.by_upstream_name().items()])
 
 
 def merge_accounts(spark: SparkSession, tables: BlogTables, root: str) -> DataFrame:

@@ -122,3 +122,8 @@ def test_duplicate_accounts_are_merged_into_the_oldest(spark, odd_dir, scratch_d
     assert_same_tables(rows_of(written), expected)
     assert account_changes.merge_accounts(spark, written, root).count() == 0
     assert_same_tables(rows_of(lake.lake_tables(spark, root)), expected)
+
+
+def test_merging_writes_a_fraction_of_the_text(spark, sf_dir, scratch_dir):
+    account_changes.merge_accounts(spark, read_tables(spark, sf_dir), f"{scratch_dir}/lake")
+    assert 0 < 3 * written_bytes(scratch_dir) < len(all_text(scratch_dir))
